@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.plans import insights
 from mercato.plans.warehouse import Marketplace
 from mercato.session import use_utc
 from mercato.sources import cleaning
@@ -112,3 +113,67 @@ def clean_translation(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged reviews with multi-line text kept intact."""
     return _staged("reviews")(spark, source_dir)
+
+
+def demand_spike_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's orders against the mean of the 28 days before."""
+    m = open_marketplace(spark, source_dir)
+    return insights.demand_spike_days(m.dim_date, m.fact_orders)
+
+
+def delay_review_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, mean score and low-score share per day of delivery delay."""
+    m = open_marketplace(spark, source_dir)
+    return insights.delay_review_impact(m.fact_orders, m.fact_reviews)
+
+
+def review_score_delay_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares fit of review score on delivery delay."""
+    m = open_marketplace(spark, source_dir)
+    return insights.review_score_delay_fit(m.fact_orders, m.fact_reviews)
+
+
+def category_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item revenue per English category with share, rank and cumulative share."""
+    m = open_marketplace(spark, source_dir)
+    return insights.category_revenue_share(m.fact_order_items, m.dim_product)
+
+
+def geolocation_zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One point per zip prefix from the raw geolocation readings."""
+    m = open_marketplace(spark, source_dir)
+    return insights.geolocation_zip_centroids(m.staged.geolocation)
+
+
+def monthly_demand_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per purchase month with the month-on-month change."""
+    m = open_marketplace(spark, source_dir)
+    return insights.monthly_demand_trend(m.fact_orders)
+
+
+def approx_geo_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The city demand rollup with sketched distinct people."""
+    m = open_marketplace(spark, source_dir)
+    return insights.approx_geo_demand(m.located_orders)
+
+
+def approx_geo_supply(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The city supply rollup with sketched distinct sellers and orders."""
+    m = open_marketplace(spark, source_dir)
+    return insights.approx_geo_supply(m.fact_order_items, m.dim_seller, m.dim_state)
+
+
+def read_exchange_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One rate per currency of the latest saved exchange-rate document."""
+    from mercato.sources.contracts import RATE_DOCUMENTS
+    from mercato.sources.rates import exchange_rates
+
+    return exchange_rates(RawFolder(spark, source_dir)[RATE_DOCUMENTS])
+
+
+def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every breach of the raw source contracts, counted per table, column and check."""
+    from mercato.sources.validation import source_report
+
+    use_utc(spark)
+    return source_report(RawFolder(spark, source_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from mercato.plans.bi import BI_VIEWS_SQL
 from mercato.plans.core import CORE_TABLES_SQL
+from mercato.plans.insights import INSIGHT_TABLES_SQL
 from mercato.plans.kpis import KPI_TABLES_SQL
 from mercato.plans.rollups import ROLLUP_TABLES_SQL
 from mercato.plans.segments import SEGMENT_VIEWS_SQL
@@ -25,6 +26,7 @@ WAREHOUSE_CTES_SQL = ",\n".join(
         KPI_TABLES_SQL,
         SEGMENT_VIEWS_SQL,
         BI_VIEWS_SQL,
+        INSIGHT_TABLES_SQL,
     )
 )
 
@@ -36,6 +38,16 @@ def model_sql(name: str) -> str:
 
 MODEL_REFERENCE_SQL: dict[str, str] = {m.name: model_sql(m.name) for m in MODELS}
 
+INSIGHTS = (
+    "demand_spike_days",
+    "delay_review_impact",
+    "review_score_delay_fit",
+    "category_revenue_share",
+    "geolocation_zip_centroids",
+    "monthly_demand_trend",
+)
+INSIGHT_REFERENCE_SQL: dict[str, str] = {name: model_sql(name) for name in INSIGHTS}
+
 STAGED_REFERENCE_SQL: dict[str, str] = {
     f"clean_{name}": f"WITH {STAGED_TABLES_SQL}\nSELECT * FROM stg_{name}"
     for name in (

@@ -61,3 +61,14 @@ def rate_of(documents: DataFrame, currency: str = USD) -> Column:
         ).alias("rate")
     )
     return guarded.scalar()
+
+
+# Reference SQL (DuckDB): one row per currency of the latest document.
+EXCHANGE_RATES_SQL = """
+WITH doc AS (
+    SELECT base_code, rates FROM rate_documents ORDER BY time_last_update_unix DESC LIMIT 1
+)
+SELECT base_code, e.code AS currency, CAST(e.rate AS DOUBLE) AS rate
+FROM (SELECT base_code, unnest(rates) AS e FROM doc)
+WHERE e.code IS NOT NULL
+"""

@@ -190,7 +190,7 @@ def rate_document_report(documents: DataFrame, currency: str = rate_docs.USD) ->
             [(table, "rates", CHECK_MISSING, 1), (table, "rates", CHECK_CAST, 0)], REPORT_SCHEMA
         )
     doc = rate_docs.latest_document(documents)
-    has_code = F.exists(F.coalesce("rates", F.array()), lambda e: e["code"] == currency)
+    has_code = F.exists("rates", lambda e: e["code"] == currency)
     cast_row = doc.select(
         F.lit(table).alias("table_name"),
         F.lit("rates").alias("column_name"),
@@ -209,3 +209,65 @@ def raise_on_violations(report_rows: list) -> None:
             f"{r['table_name']}.{r['column_name']} {r['check']}: {r['violations']}" for r in breaches
         )
         raise ContractViolation(f"source contract breached: {detail}")
+
+
+def source_report(raw: dict, contracts=None) -> DataFrame:
+    """Violation report of every raw source and the rate document, as one DataFrame."""
+    from mercato.sources.contracts import CONTRACTS, RATE_DOCUMENTS
+
+    reports = [violation_report(raw[c.raw_table], c) for c in (contracts or CONTRACTS)]
+    reports.append(rate_document_report(raw[RATE_DOCUMENTS]))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def _duck_cast_failure(column: str, dtype: str) -> str:
+    """DuckDB predicate: a non-null raw value that does not convert exactly."""
+    if dtype == TIMESTAMP:
+        return f"{column} IS NOT NULL AND try_strptime(CAST({column} AS VARCHAR), '%Y-%m-%d %H:%M:%S') IS NULL"
+    if dtype == BIGINT:
+        return (
+            f"{column} IS NOT NULL AND NOT isnan(TRY_CAST({column} AS DOUBLE)) AND "
+            f"(TRY_CAST({column} AS DECIMAL(38, 10)) IS NULL OR "
+            f"TRY_CAST({column} AS DECIMAL(38, 10)) <> floor(TRY_CAST({column} AS DECIMAL(38, 10))))"
+        )
+    if dtype == DOUBLE:
+        return f"{column} IS NOT NULL AND TRY_CAST({column} AS DOUBLE) IS NULL"
+    if dtype == BOOLEAN:
+        return f"{column} IS NOT NULL AND TRY_CAST({column} AS BOOLEAN) IS NULL"
+    return "false"
+
+
+def _duck_null(column: str, dtype: str) -> str:
+    if dtype in (DOUBLE,):
+        return f"{column} IS NULL OR isnan({column})"
+    return f"{column} IS NULL"
+
+
+def _validation_sql() -> str:
+    """Reference SQL (DuckDB) for the violation report, generated from the contracts."""
+    from mercato.sources.contracts import CONTRACTS
+
+    parts = []
+    for contract in CONTRACTS:
+        for col in contract.columns:
+            t, c = contract.raw_table, col.raw
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'missing' AS check, CAST(0 AS BIGINT) AS violations")
+            parts.append(
+                f"SELECT '{t}', '{c}', 'cast', CAST(count(*) FILTER (WHERE {_duck_cast_failure(c, col.dtype)}) AS BIGINT) FROM {t}"
+            )
+            if not col.nullable:
+                parts.append(
+                    f"SELECT '{t}', '{c}', 'null', CAST(count(*) FILTER (WHERE {_duck_null(c, col.dtype)}) AS BIGINT) FROM {t}"
+                )
+    parts.append("SELECT 'rate_documents', 'rates', 'missing', CAST(0 AS BIGINT)")
+    parts.append(
+        "SELECT 'rate_documents', 'rates', 'cast', CAST(CASE WHEN list_contains(list_transform(rates, lambda e: e.code), 'USD') "
+        "THEN 0 ELSE 1 END AS BIGINT) FROM (SELECT rates FROM rate_documents ORDER BY time_last_update_unix DESC LIMIT 1)"
+    )
+    return "\nUNION ALL\n".join(parts)
+
+
+VALIDATION_SQL = _validation_sql()
