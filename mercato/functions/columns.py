@@ -14,24 +14,25 @@ from pyspark.sql import functions as F
 WORD_BREAK_CHARS = r"""[]{}()/|\<>!?@"^#$&~_,.:;*%+-"""
 
 _BREAK_CLASS = "".join("\\" + ch for ch in WORD_BREAK_CHARS)
-# Split after each break character, keeping it at the end of the previous piece.
-WORD_SPLIT_PATTERN = rf"(?<=[\s{_BREAK_CLASS}])"
+# Spark's initcap starts a word only after a space.  Every other word break is
+# followed by this mark and a space, initcap runs, and the marks are removed.
+# The mark is a control character that does not occur in names.
+_MARK = "\u0001"
+_OTHER_BREAKS = rf"([{_BREAK_CLASS}\t\n\r\f\u000B])"
 
 
 def title_case(col: Column | str) -> Column:
     """Upper-case the first letter of every word and lower-case the rest.
 
-    Spark's ``initcap`` only starts words after a space, so ``mogi-guacu`` would
-    stay ``Mogi-guacu``.  The text is split just after each word break, each
-    piece is capitalised, and the pieces are joined again; white space is kept
-    as given.
+    A word starts at the start of the text and after white space or one of
+    ``WORD_BREAK_CHARS``, but not after an apostrophe, so ``mogi-guacu``
+    becomes ``Mogi-Guacu``.  White space is kept as given.  Built from
+    ``regexp_replace`` and ``initcap`` with constant patterns, so it stays in
+    generated code.
     """
     c = F.col(col) if isinstance(col, str) else col
-    pieces = F.split(c, WORD_SPLIT_PATTERN, -1)
-    capped = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
-    )
-    return F.array_join(capped, "")
+    marked = F.regexp_replace(c, _OTHER_BREAKS, "$1" + _MARK + " ")
+    return F.regexp_replace(F.initcap(marked), _MARK + " ", "")
 
 
 def safe_divide(numerator: Column, denominator: Column) -> Column:

@@ -140,6 +140,14 @@ class Marketplace:
             return stored
         return self.orders_enriched.select(*core.FACT_ORDER_COLUMNS)
 
+    @cached_property
+    def order_delivery(self) -> DataFrame:
+        """Delivery facts of the kept orders, without the basket columns."""
+        stored = self._stored("fact_orders")
+        if stored is not None:
+            return stored.select("order_id", "delivery_time", "delay")
+        return core.order_delivery(self.staged.orders, self.staged.customers)
+
     @cached_property
     def fact_order_items(self) -> DataFrame:
         return self._use("fact_order_items", lambda: core.fact_order_items(self.staged.order_items))
@@ -196,7 +204,7 @@ class Marketplace:
         if stored is not None:
             return stored.join(self.dim_product, "product_id", "inner")
         return rollups.rollup_product_sales(
-            self.dim_product, self.fact_order_items, self.fact_orders, self.fact_reviews,
+            self.dim_product, self.fact_order_items, self.order_delivery, self.fact_reviews,
             keep=("category",),
         )
 
@@ -213,7 +221,7 @@ class Marketplace:
         if stored is not None:
             return stored.join(self.dim_seller, "seller_id", "inner")
         return rollups.rollup_seller_orders(
-            self.dim_seller, self.fact_order_items, self.fact_orders, self.fact_reviews,
+            self.dim_seller, self.fact_order_items, self.order_delivery, self.fact_reviews,
             keep=("city", "state_code", "state_iso"),
         )
 
