@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import credentials, exact_dedup, language_id, packing, piece_bpe, toxicity
+from mercato.llm import credentials, exact_dedup, jaccard_join, language_id, packing, piece_bpe, repeats, toxicity
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,15 @@ def document_credentials(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(span_text(certain), 256).alias("base_sha256"),
         span_text("spans").alias("spans"),
     )
+
+
+def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document, words removed as repeats, and a digest of what is left."""
+    return repeats.drop_repeats(table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of every document by links of nine tenths of common three-word shingles."""
+    return jaccard_join.linked_groups(table(spark, sf_dir, "documents"), words=3, percent=90)
