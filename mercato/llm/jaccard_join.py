@@ -232,3 +232,10 @@ def linked_groups(
     return sets.where("home").join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """The documents, all columns as they are, that have the smallest id of their group."""
+    groups = linked_groups(docs, id_col, text_col, words, percent)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first_id")).distinct()
+    return docs.join(first, docs[id_col].eqNullSafe(first["_first_id"]), "left_semi")

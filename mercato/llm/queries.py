@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import credentials, exact_dedup, jaccard_join, language_id, packing, piece_bpe, repeats, toxicity
+from mercato.llm import (
+    credentials,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    packing,
+    permutation_index,
+    personal_data,
+    piece_bpe,
+    repeats,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -95,3 +106,19 @@ def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group of every document by links of nine tenths of common three-word shingles."""
     return jaccard_join.linked_groups(table(spark, sf_dir, "documents"), words=3, percent=90)
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    base = F.filter("spans", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return personal_data.find_personal_data(table(spark, sf_dir, "documents")).select(
+        "doc_id", *[count(kind) for kind in personal_data.BASE],
+        F.sha2(span_text(base), 256).alias("base_sha256"),
+        span_text("spans").alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, searched among all rows."""
+    return permutation_index.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)

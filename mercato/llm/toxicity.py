@@ -133,22 +133,29 @@ def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple
     return index, [row["doc_id"] for row in found]
 
 
-def _score(batches: Iterable[pa.RecordBatch], index: BlockMaxIndex, example_ids: list) -> Iterator[pa.RecordBatch]:
-    terms, searched = set(index.idf), {}
+class Scorer:
+    """Scores texts with a model and remembers what it searched for."""
+
+    def __init__(self, model: tuple[BlockMaxIndex, list]):
+        self.index, self.example_ids = model
+        self.terms, self.searched = set(self.index.idf), {}
+
+    def __call__(self, text: str | None) -> tuple[float, list]:
+        words = LETTERS((text or "").lower())
+        held = self.terms.intersection(words)
+        counts = tuple(sorted(Counter(w for w in words if w in held).items())) if held else ()
+        if counts not in self.searched:
+            if len(self.searched) > CACHED_SEARCHES:
+                self.searched.clear()
+            score, voters = self.index.score(dict(counts))
+            self.searched[counts] = score, [self.example_ids[i] for i in voters]
+        return self.searched[counts]
+
+
+def _score(batches: Iterable[pa.RecordBatch], model: tuple[BlockMaxIndex, list]) -> Iterator[pa.RecordBatch]:
+    score = Scorer(model)
     for part in small_slices(batches):
-        scores, evidence = [], []
-        for text in part.column(1).to_pylist():
-            words = LETTERS((text or "").lower())
-            held = terms.intersection(words)
-            counts = tuple(sorted(Counter(w for w in words if w in held).items())) if held else ()
-            if counts not in searched:
-                if len(searched) > CACHED_SEARCHES:
-                    searched.clear()
-                score, voters = index.score(dict(counts))
-                searched[counts] = score, [example_ids[i] for i in voters]
-            score, voters = searched[counts]
-            scores.append(score)
-            evidence.append(voters)
+        scores, evidence = zip(*map(score, part.column(1).to_pylist()), strict=True)
         yield pa.RecordBatch.from_arrays(
             [part.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
             ["doc_id", "score", "nearest"],
@@ -162,7 +169,17 @@ def score_toxicity(docs: DataFrame, model: tuple[BlockMaxIndex, list], id_col: s
     any indexed word, null and empty ones too, get the toxic share of the
     examples that have none either.  Other columns are not read.
     """
-    index, example_ids = model
     return docs.select(id_col, text_col).mapInArrow(
-        partial(_score, index=index, example_ids=example_ids), "doc_id long, score double, nearest array<long>"
+        partial(_score, model=model), "doc_id long, score double, nearest array<long>"
     )
+
+
+def _civil(batches: Iterable[pa.RecordBatch], model: tuple[BlockMaxIndex, list], text_at: int, limit: float) -> Iterator[pa.RecordBatch]:
+    score = Scorer(model)
+    for part in small_slices(batches, text_at):
+        yield part.filter(pa.array([score(text)[0] < limit for text in part.column(text_at).to_pylist()]))
+
+
+def drop_toxic(docs: DataFrame, model: tuple[BlockMaxIndex, list], text_col: str = "text", limit: float = 0.5) -> DataFrame:
+    """The documents, all columns as they are, whose score is below ``limit``."""
+    return docs.mapInArrow(partial(_civil, model=model, text_at=docs.columns.index(text_col), limit=limit), docs.schema)
