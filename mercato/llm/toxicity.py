@@ -27,7 +27,8 @@ from mercato.llm.sampling import bounded_sample
 EXAMPLES = 20_000
 TERMS = 4_096
 LEAST_Z = 5.0
-LEAST_DOCUMENTS = 3
+LEAST_CONTEXTS = 3
+LEAST_VARIETY = 0.25
 NEIGHBOURS = 32
 BLOCK = 128
 PRIOR_VOTES = 1.0
@@ -110,27 +111,33 @@ def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple
     )
     sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     ones, zeros = sizes.get(1, 0), sizes.get(0, 0)
-    toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
     pooled = (F.col("ones") + F.col("zeros")) / max(1, ones + zeros)
     spread = F.sqrt(pooled * (1 - pooled) * (1 / max(1, ones) + 1 / max(1, zeros)))
     z = F.abs(F.col("ones") / max(1, ones) - F.col("zeros") / max(1, zeros)) / F.greatest(spread, F.lit(1e-9))
+    # In copies of one text a word always follows the same word; such words say nothing about other texts.
+    words = rows.select("doc_id", "toxic", F.explode(F.transform(
+        "words", lambda w, i: F.struct(w.alias("term"), F.when(i > 0, F.get("words", i - 1)).alias("after"))
+    )).alias("word")).select("doc_id", "toxic", "word.*")
     terms = (
-        rows.select("toxic", F.explode(F.array_distinct("words")).alias("term"))
-        .groupBy("term").agg(toxic.alias("ones"), clean.alias("zeros"))
-        .where(F.col("ones") + F.col("zeros") >= LEAST_DOCUMENTS)
+        words.groupBy("term", "doc_id").agg(F.min("after").alias("after"), F.max("toxic").alias("toxic"))
+        .groupBy("term").agg(
+            F.approx_count_distinct("after").alias("contexts"), F.sum("toxic").alias("ones"), F.count("*").alias("all")
+        )
+        .withColumn("zeros", F.col("all") - F.col("ones"))
+        .where((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("contexts") >= LEAST_VARIETY * F.col("all")))
         .withColumn("z", z).where(F.col("z") >= LEAST_Z)
-        .orderBy(F.desc("z"), "term").limit(TERMS)
-        .collect()
+        .orderBy(F.desc("z"), "term").limit(TERMS).select("term")
     )
-    counts = {row["term"]: row["ones"] + row["zeros"] for row in terms}
-    held = F.array(*[F.lit(term) for term in counts]) if counts else F.array().cast("array<string>")
-    found = (
-        rows.select("doc_id", "toxic", F.filter("words", lambda w: F.array_contains(held, w)).alias("words"))
-        .orderBy("doc_id").collect()
+    chosen_terms = F.broadcast(rows.sparkSession.createDataFrame(terms.collect(), "term string"))
+    held = (
+        words.join(chosen_terms, "term").groupBy("doc_id").agg(F.collect_list("term").alias("terms")).collect()
     )
+    by_doc = {row["doc_id"]: Counter(row["terms"]) for row in held}
+    found = sorted((row["doc_id"], row["toxic"]) for row in rows.select("doc_id", "toxic").collect())
+    vectors = [by_doc.get(doc, Counter()) for doc, _ in found]
     rows.unpersist()
-    index = BlockMaxIndex([Counter(row["words"]) for row in found], [row["toxic"] for row in found], counts)
-    return index, [row["doc_id"] for row in found]
+    index = BlockMaxIndex(vectors, [toxic for _, toxic in found], Counter(term for v in vectors for term in v))
+    return index, [doc for doc, _ in found]
 
 
 class Scorer:
