@@ -10,6 +10,7 @@ words at once; words without a mergeable pair leave the array.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -65,7 +66,7 @@ class PieceModel:
         self.early[list(early)] = True
 
         byte = {int(names[i][1:-1], 16): i for i in range(size) if model.is_byte(i)}
-        self.of_byte = np.array([byte.get(b, model.unk_id()) for b in range(256)], np.int32)
+        self.of_byte = [byte.get(b, model.unk_id()) for b in range(256)]
         surfaces = [
             bytes([int(names[i][1:-1], 16)]) if model.is_byte(i)
             else b"" if model.is_control(i)
@@ -84,29 +85,33 @@ class PieceModel:
         found: list[bytes] = [b""] * len(words)
         symbols = self.of_char[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        rank, merged = np.full(len(symbols), NO_RANK), np.zeros(len(symbols), np.int64)
+        new = np.arange(len(symbols))  # whose pair with the right neighbour is not looked up yet
         while len(symbols):
             starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
             sizes = np.diff(np.r_[starts, len(symbols)])
-            pair = np.r_[symbols[:-1] << 21 | symbols[1:], -1]
+            right = np.minimum(new + 1, len(symbols) - 1)
+            pair = symbols[new] << 21 | symbols[right]
             at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
-            known = self.keys[at] == pair
-            known[starts[1:] - 1] = False  # the last symbol of a word has no right neighbour
-            known[-1] = False
-            rank = np.where(known, self.ranks[at], NO_RANK)
+            known = (self.keys[at] == pair) & (owner[new] == owner[right]) & (right > new)
+            rank[new] = np.where(known, self.ranks[at], NO_RANK)
+            merged[new] = self.merged[at]
+
             best = np.minimum.reduceat(rank, starts)
 
             done = best == NO_RANK
             if done.any():
                 leaving = symbols[np.repeat(done, sizes)]
                 flat, ends = leaving.astype("<i4").tobytes(), 4 * np.cumsum(sizes[done])
-                for word, end, size in zip(owner[starts[done]].tolist(), ends.tolist(), sizes[done].tolist(), strict=True):
+                leavers = owner[starts[done]].tolist()
+                for word, end, size in zip(leavers, ends.tolist(), sizes[done].tolist(), strict=True):
                     found[word] = flat[end - 4 * size : end]
                 foreign = np.flatnonzero(leaving >= self.size)
                 for at_word in np.unique(np.searchsorted(ends, 4 * foreign, "right")).tolist():
-                    end = int(ends[at_word]) // 4
-                    found[owner[starts[done]][at_word]] = self._with_bytes(leaving[end - sizes[done][at_word] : end])
+                    begin = int(ends[at_word - 1]) // 4 if at_word else 0
+                    found[leavers[at_word]] = self._with_bytes(leaving[begin : int(ends[at_word]) // 4])
             going = np.repeat(~done, sizes)
-            chosen = np.flatnonzero(known & (rank == np.repeat(best, sizes)) & going)
+            chosen = np.flatnonzero((rank == np.repeat(best, sizes)) & going)
             if len(chosen):
                 of_word = owner[chosen]
                 first = np.r_[True, of_word[1:] != of_word[:-1]]
@@ -114,19 +119,24 @@ class PieceModel:
                 fresh = first | np.r_[True, np.diff(chosen) != 1]
                 row = np.arange(len(chosen))
                 turn = (row - np.maximum.accumulate(np.where(fresh, row, 0))) % 2 == 0
-                chosen = chosen[np.where(self.early[self.merged[at[chosen]]], first, turn)]
-                symbols[chosen] = self.merged[at[chosen]]
+                chosen = chosen[np.where(self.early[merged[chosen]], first, turn)]
+                symbols[chosen] = merged[chosen]
                 going[chosen + 1] = False
-            symbols, owner = symbols[going], owner[going]
+            changed = np.zeros(len(symbols), bool)
+            changed[chosen] = True
+            # The left neighbour of a merged pair may itself be the second half of one.
+            before = np.maximum(chosen - 1, 0)
+            changed[np.where(going[before], before, np.maximum(before - 1, 0))] = True
+            symbols, owner, rank, merged = symbols[going], owner[going], rank[going], merged[going]
+            new = np.flatnonzero(changed[going])
         return found
 
     def _with_bytes(self, symbols: np.ndarray) -> bytes:
         """Ids of a word some of whose characters are no pieces: those become their bytes."""
-        return b"".join(
-            np.array([s], "<i4").tobytes() if s < self.size
-            else self.of_byte[np.frombuffer(chr(s - self.size).encode(), np.uint8)].astype("<i4").tobytes()
-            for s in symbols.tolist()
-        )
+        ids: list[int] = []
+        for symbol in symbols.tolist():
+            ids += [symbol] if symbol < self.size else [self.of_byte[b] for b in chr(symbol - self.size).encode()]
+        return array("i", ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts, with the end id, as 32-bit numbers in bytes."""
