@@ -35,7 +35,7 @@ from mercato.llm.word_names import mixed, pair, runs, word_names
 WORDS = 5
 PERCENT = 80
 BAND_RATIO = 1.3
-CENTRE_ROUNDS = 2
+CENTRE_ROUNDS = 4
 BLOCK = 1_024
 
 _SETS = "doc_id long, n_shingles long, set_id binary, home boolean, band int, classes array<long>, counts binary"
