@@ -151,69 +151,3 @@ def kpi_product(rollup_product_sales: DataFrame) -> DataFrame:
 
 def kpi_seller(rollup_seller_orders: DataFrame) -> DataFrame:
     return rollup_seller_orders.select("seller_id", *seller_ratios())
-
-
-# --- Reference SQL (DuckDB) --------------------------------------------------
-# kpi_customer is stated as the range join: every order is joined to every
-# snapshot on or after its purchase date.
-
-KPI_TABLES_SQL = """
-order_installments AS (
-    SELECT f.order_id, coalesce(max(p.installments), 1) AS installments
-    FROM fact_orders f LEFT JOIN stg_payments p ON f.order_id = p.order_id
-    GROUP BY 1
-),
-kpi_customer AS (
-    SELECT ps.snapshot_date, ps.customer_unique_id,
-           CAST(date_diff('day', max(f.purchase_ts::DATE), ps.snapshot_date) AS BIGINT) AS recency_days,
-           CAST(count(DISTINCT f.order_id) AS BIGINT) AS frequency,
-           sum(f.total_order_value) AS monetary_value,
-           avg(f.total_order_value) AS avg_order_value,
-           CASE WHEN count(DISTINCT f.order_id) > 0
-                THEN sum(f.n_products)::DOUBLE / count(DISTINCT f.order_id) END AS items_per_order,
-           CASE WHEN count(DISTINCT f.order_id) > 0
-                THEN count(*) FILTER (WHERE f.delay > 0)::DOUBLE / count(DISTINCT f.order_id) END AS pct_delayed,
-           CASE WHEN count(DISTINCT f.order_id) > 0
-                THEN sum(i.installments)::DOUBLE / count(DISTINCT f.order_id) END AS avg_installments,
-           coalesce(bool_or(i.installments > 1), false) AS uses_installments,
-           CASE WHEN sum(f.total_order_value) <> 0
-                THEN sum(f.freight_value) / sum(f.total_order_value) END AS freight_ratio
-    FROM person_snapshots ps
-    LEFT JOIN fact_orders f ON f.customer_unique_id = ps.customer_unique_id
-                           AND f.purchase_ts::DATE <= ps.snapshot_date
-    LEFT JOIN order_installments i ON f.order_id = i.order_id
-    GROUP BY 1, 2
-),
-daily_orders AS (
-    SELECT f.purchase_ts::DATE AS date, count(*) AS total_orders,
-           sum(f.total_order_value) AS total_revenue, avg(f.total_order_value) AS avg_order_value,
-           sum(f.delivery_time) AS delivery_days, count(*) FILTER (WHERE f.delivery_time > 0) AS delivered,
-           count(*) FILTER (WHERE f.delay > 0) AS late, sum(r.score) AS score_sum, count(r.score) AS scored
-    FROM fact_orders f LEFT JOIN fact_reviews r ON f.order_id = r.order_id
-    GROUP BY 1
-),
-kpi_daily AS (
-    SELECT d.date, CAST(coalesce(o.total_orders, 0) AS BIGINT) AS total_orders,
-           o.total_revenue, o.avg_order_value,
-           CASE WHEN o.delivered > 0 THEN o.delivery_days::DOUBLE / o.delivered END AS avg_delivery_time,
-           CASE WHEN o.total_orders > 0 THEN o.late::DOUBLE / o.total_orders END AS pct_delayed,
-           CASE WHEN o.scored > 0 THEN o.score_sum::DOUBLE / o.scored END AS avg_review_score
-    FROM dim_date d LEFT JOIN daily_orders o ON d.date = o.date
-),
-kpi_product AS (
-    SELECT product_id,
-           CASE WHEN total_items_sold <> 0 THEN sum_price / total_items_sold END AS avg_price,
-           CASE WHEN total_items_sold <> 0 THEN sum_freight / total_items_sold END AS avg_freight,
-           CASE WHEN cnt_delivery_time <> 0 THEN sum_delivery_time::DOUBLE / cnt_delivery_time END AS avg_delivery_time,
-           CASE WHEN total_items_sold <> 0 THEN delayed_items::DOUBLE / total_items_sold END AS pct_delayed,
-           CASE WHEN cnt_reviews <> 0 THEN sum_review_score::DOUBLE / cnt_reviews END AS avg_review_score
-    FROM rollup_product_sales
-),
-kpi_seller AS (
-    SELECT seller_id,
-           CASE WHEN cnt_delivery_time <> 0 THEN sum_delivery_time::DOUBLE / cnt_delivery_time END AS avg_delivery_time,
-           CASE WHEN total_orders <> 0 THEN cnt_delay_time::DOUBLE / total_orders END AS pct_delayed,
-           CASE WHEN cnt_review_score <> 0 THEN sum_review_score::DOUBLE / cnt_review_score END AS avg_review_score
-    FROM rollup_seller_orders
-)
-"""

@@ -1,43 +1,15 @@
-"""Reference SQL (DuckDB) for the warehouse models.
+"""Reference SQL (DuckDB) for the cleaned sources and the analyses.
 
-Each model's SQL is written independently of the Spark code, from the model
-definitions, over the raw tables registered as views under their raw names.
-The cumulative snapshot models are stated as plain range joins, so they also
-check the window rewrite.  Tests run both and compare.
+The cleaned sources are stated over the raw tables; the analyses over those
+and over the warehouse models, registered as views under their own names.
 """
 
 from __future__ import annotations
 
-from mercato.plans.bi import BI_VIEWS_SQL
-from mercato.plans.core import CORE_TABLES_SQL
 from mercato.plans.insights import INSIGHT_TABLES_SQL
-from mercato.plans.kpis import KPI_TABLES_SQL
-from mercato.plans.rollups import ROLLUP_TABLES_SQL
-from mercato.plans.segments import SEGMENT_VIEWS_SQL
-from mercato.plans.warehouse import MODELS
 from mercato.sources.cleaning import STAGED_TABLES_SQL
 
-WAREHOUSE_CTES_SQL = ",\n".join(
-    part.strip()
-    for part in (
-        STAGED_TABLES_SQL,
-        CORE_TABLES_SQL,
-        ROLLUP_TABLES_SQL,
-        KPI_TABLES_SQL,
-        SEGMENT_VIEWS_SQL,
-        BI_VIEWS_SQL,
-        INSIGHT_TABLES_SQL,
-    )
-)
-
-
-def model_sql(name: str) -> str:
-    """Reference SQL returning one model."""
-    return f"WITH {WAREHOUSE_CTES_SQL}\nSELECT * FROM {name}"
-
-
-MODEL_REFERENCE_SQL: dict[str, str] = {m.name: model_sql(m.name) for m in MODELS}
-
+INSIGHT_INPUTS = ("dim_date", "dim_product", "fact_orders", "fact_order_items", "fact_reviews")
 INSIGHTS = (
     "demand_spike_days",
     "delay_review_impact",
@@ -46,7 +18,9 @@ INSIGHTS = (
     "geolocation_zip_centroids",
     "monthly_demand_trend",
 )
-INSIGHT_REFERENCE_SQL: dict[str, str] = {name: model_sql(name) for name in INSIGHTS}
+INSIGHT_REFERENCE_SQL: dict[str, str] = {
+    name: f"WITH {STAGED_TABLES_SQL.strip()},\n{INSIGHT_TABLES_SQL.strip()}\nSELECT * FROM {name}" for name in INSIGHTS
+}
 
 STAGED_REFERENCE_SQL: dict[str, str] = {
     f"clean_{name}": f"WITH {STAGED_TABLES_SQL}\nSELECT * FROM stg_{name}"

@@ -30,16 +30,18 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from the session.  Only when the session names none (a local run or
-    a test) is a fresh local folder created and set, so jobs still have a
-    place to cut lineage.
+    Read from the session.  A local session that names none gets a fresh
+    local folder; on a cluster, executors would not see such a folder, so a
+    missing setting is an error there.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="mercato-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-        return spark.sparkContext.getCheckpointDir() or root
-    return root
+    if root:
+        return root
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mercato-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
