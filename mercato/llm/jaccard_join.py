@@ -80,7 +80,7 @@ def _regions(own: np.ndarray, band: int, begins: np.ndarray, percent: int) -> tu
     # holds shingles, or both sets have more than ``spare`` empty classes.
     chosen = np.arange(classes) if int((counts == 0).sum()) > spare else np.flatnonzero(counts)
     place = mixed(np.uint64(band << 32) + chosen.astype(np.uint64))
-    coarse = max(32, top // 12)
+    coarse = max(64, top // 6)
     spread = np.bincount((mixed(own) % np.uint64(coarse)).astype(np.int64), minlength=coarse)
     return pair(sums[chosen] + counts[chosen].astype(np.uint64), place), np.minimum(spread, 255).astype(np.uint8).tobytes()
 
