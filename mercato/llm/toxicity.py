@@ -29,6 +29,8 @@ TERMS = 4_096
 LEAST_Z = 5.0
 LEAST_CONTEXTS = 3
 LEAST_VARIETY = 0.25
+LEAST_SHARE = 0.005
+LEAST_RATIO = 4.0
 NEIGHBOURS = 32
 BLOCK = 128
 PRIOR_VOTES = 1.0
@@ -100,7 +102,8 @@ def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic.  Rows without a
     label or text teach nothing.  Terms are chosen by a two-proportion z-test
-    over the examples.  Returns the index and the examples' ids.
+    and by how many times more often one label has them; very rare words,
+    which pass such tests by chance, are left out.  Returns the index and the examples' ids.
     """
     chosen = bounded_sample(labels.select("doc_id", "toxic").where("toxic IS NOT NULL"), examples, "doc_id")
     rows = (
@@ -125,6 +128,9 @@ def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple
         )
         .withColumn("zeros", F.col("all") - F.col("ones"))
         .where((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("contexts") >= LEAST_VARIETY * F.col("all")))
+        .where(F.col("all") >= LEAST_SHARE * (ones + zeros))
+        .withColumn("ratio", (F.col("ones") + 0.5) / max(1, ones) / ((F.col("zeros") + 0.5) / max(1, zeros)))
+        .where((F.col("ratio") >= LEAST_RATIO) | (F.col("ratio") <= 1 / LEAST_RATIO))
         .withColumn("z", z).where(F.col("z") >= LEAST_Z)
         .orderBy(F.desc("z"), "term").limit(TERMS).select("term")
     )
