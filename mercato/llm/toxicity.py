@@ -29,7 +29,7 @@ TERMS = 4_096
 LEAST_Z = 5.0
 LEAST_CONTEXTS = 3
 LEAST_VARIETY = 0.25
-LEAST_SHARE = 0.005
+LEAST_SHARE = 0.001
 LEAST_RATIO = 4.0
 NEIGHBOURS = 32
 BLOCK = 128
