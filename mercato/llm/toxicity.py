@@ -1,7 +1,7 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words whose frequency differs
-between the two labels.  The examples stand in an inverted index whose
+Examples and texts are TF-IDF vectors over word stems that toxic examples hold
+far more often than others; a stem covers the inflected forms of a word.  The examples stand in an inverted index whose
 postings are cut into blocks; each block knows the largest weight of each
 word.  A search takes blocks by falling upper bound and ends when no block
 left can reach the nearest examples found, so the neighbours are exact.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -26,16 +27,20 @@ from mercato.llm.sampling import bounded_sample
 
 EXAMPLES = 20_000
 TERMS = 4_096
-LEAST_Z = 5.0
+STEM_LETTERS = (4, 5, 6, 7)
+LEAST_EXAMPLES = 3
+LEAST_SHARE = 0.01
+LEAST_RATIO = 20.0
+LEAST_Z = 6.0
 LEAST_CONTEXTS = 3
-LEAST_VARIETY = 0.25
-LEAST_SHARE = 0.001
-LEAST_RATIO = 4.0
+LEAST_VARIETY = 0.5
+MANY_CONTEXTS = 24
+COUNTED_TERMS = 200_000
 NEIGHBOURS = 32
 BLOCK = 128
 PRIOR_VOTES = 1.0
 CACHED_SEARCHES = 100_000
-WORD = r"\p{L}+"
+CACHED_WORDS = 200_000
 LETTERS = re.compile(r"[^\W\d_]+").findall
 
 
@@ -97,53 +102,111 @@ class BlockMaxIndex:
         return votes / float(cosines.sum() + PRIOR_VOTES), [self.ids[i] for i in found[:3].tolist()]
 
 
+class Stems:
+    """Maps words to indexed terms: a word's shortest beginning among them, or the word itself."""
+
+    def __init__(self, terms: Iterable[str]):
+        self.terms, self.known = frozenset(terms), {}
+
+    def __call__(self, word: str) -> str | None:
+        if word not in self.known:
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            self.known[word] = next((s for s in stems(word) if s in self.terms), None)
+        return self.known[word]
+
+    def counts(self, text: str | None) -> Counter[str]:
+        found = Counter(map(self, LETTERS((text or "").lower())))
+        del found[None]
+        return found
+
+
+def stems(word: str) -> list[str]:
+    """Beginnings of a word, shortest first, and the word itself."""
+    return [word[:n] for n in STEM_LETTERS if n < len(word)] + [word]
+
+
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Toxic and other examples per stem, and a bit set of hashed words that stand before it."""
+    counts: dict[str, list[int]] = {}
+
+    def flush() -> pa.RecordBatch:
+        columns = list(zip(*counts.values(), strict=True)) or [(), (), ()]
+        contexts = np.array(columns[2], np.uint64).view(np.int64)
+        out = [pa.array(counts, pa.string()), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(contexts)]
+        counts.clear()
+        return pa.RecordBatch.from_arrays(out, ["term", "ones", "zeros", "contexts"])
+
+    for part in small_slices(batches):
+        for text, toxic in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
+            words = LETTERS(text.lower())
+            first: dict[str, int] = {}
+            for word, before in dict(zip(words, ["", *words], strict=False)).items():
+                context = 1 << (zlib.crc32(before.encode()) & 63)
+                for stem in stems(word):
+                    first.setdefault(stem, context)
+            for stem, context in first.items():
+                held = counts.setdefault(stem, [0, 0, 0])
+                held[0 if toxic == 1 else 1] += 1
+                held[2] |= context
+            if len(counts) > COUNTED_TERMS:
+                yield flush()
+    yield flush()
+
+
+def _telling_terms(rows: DataFrame, ones: int, zeros: int) -> list[str]:
+    """Stems that toxic examples hold far more often than others do, the most certain first."""
+    share = lambda name, all_: F.col(name) / max(1, all_)
+    pooled = (F.col("ones") + F.col("zeros")) / max(1, ones + zeros)
+    spread = F.sqrt(pooled * (1 - pooled) * (1 / max(1, ones) + 1 / max(1, zeros)))
+    # In copies of one text a word always follows the same word; such words say nothing about other texts.
+    varied = F.least(F.lit(MANY_CONTEXTS), F.greatest(F.lit(LEAST_CONTEXTS), LEAST_VARIETY * (F.col("ones") + F.col("zeros"))))
+    found = (
+        rows.mapInArrow(_count_terms, "term string, ones long, zeros long, contexts long")
+        .groupBy("term").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"), F.bit_or("contexts").alias("contexts"))
+        .where(F.col("ones") >= max(LEAST_EXAMPLES, LEAST_SHARE * ones))
+        .where((F.col("ones") + 0.5) / max(1, ones) >= LEAST_RATIO * (F.col("zeros") + 0.5) / max(1, zeros))
+        .where(F.bit_count("contexts") >= varied)
+        .withColumn("z", (share("ones", ones) - share("zeros", zeros)) / F.greatest(spread, F.lit(1e-9)))
+        .where(F.col("z") >= LEAST_Z)
+        .orderBy(F.desc("z"), "term").limit(TERMS)
+    )
+    return [row["term"] for row in found.select("term").collect()]
+
+
+def _example_terms(batches: Iterable[pa.RecordBatch], terms: list[str]) -> Iterator[pa.RecordBatch]:
+    counts = Stems(terms).counts
+    for part in small_slices(batches):
+        held = [list(counts(text).elements()) for text in part.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [part.column(0), part.column(2), pa.array(held, pa.list_(pa.string()))], ["doc_id", "toxic", "terms"]
+        )
+
+
 def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple[BlockMaxIndex, list]:
     """Index at most about ``examples`` labelled documents.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic.  Rows without a
-    label or text teach nothing.  Terms are chosen by a two-proportion z-test
-    and by how many times more often one label has them; very rare words,
-    which pass such tests by chance, are left out.  Returns the index and the examples' ids.
+    label or text teach nothing.  Terms must be many times more frequent among
+    toxic examples and pass a two-proportion z-test; rare words, which pass
+    such tests by chance, are left out.  Returns the index and the examples' ids.
     """
     chosen = bounded_sample(labels.select("doc_id", "toxic").where("toxic IS NOT NULL"), examples, "doc_id")
     rows = (
         docs.select("doc_id", "text").where("text IS NOT NULL")
         .join(F.broadcast(chosen), "doc_id")  # a bounded number of ids and labels
-        .select("doc_id", "toxic", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
+        .select("doc_id", "text", F.col("toxic").cast("long").alias("toxic"))
         .persist()
     )
     sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
-    ones, zeros = sizes.get(1, 0), sizes.get(0, 0)
-    pooled = (F.col("ones") + F.col("zeros")) / max(1, ones + zeros)
-    spread = F.sqrt(pooled * (1 - pooled) * (1 / max(1, ones) + 1 / max(1, zeros)))
-    z = F.abs(F.col("ones") / max(1, ones) - F.col("zeros") / max(1, zeros)) / F.greatest(spread, F.lit(1e-9))
-    # In copies of one text a word always follows the same word; such words say nothing about other texts.
-    words = rows.select("doc_id", "toxic", F.explode(F.transform(
-        "words", lambda w, i: F.struct(w.alias("term"), F.when(i > 0, F.get("words", i - 1)).alias("after"))
-    )).alias("word")).select("doc_id", "toxic", "word.*")
-    terms = (
-        words.groupBy("term", "doc_id").agg(F.min("after").alias("after"), F.max("toxic").alias("toxic"))
-        .groupBy("term").agg(
-            F.approx_count_distinct("after").alias("contexts"), F.sum("toxic").alias("ones"), F.count("*").alias("all")
-        )
-        .withColumn("zeros", F.col("all") - F.col("ones"))
-        .where((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("contexts") >= LEAST_VARIETY * F.col("all")))
-        .where(F.col("all") >= LEAST_SHARE * (ones + zeros))
-        .withColumn("ratio", (F.col("ones") + 0.5) / max(1, ones) / ((F.col("zeros") + 0.5) / max(1, zeros)))
-        .where((F.col("ratio") >= LEAST_RATIO) | (F.col("ratio") <= 1 / LEAST_RATIO))
-        .withColumn("z", z).where(F.col("z") >= LEAST_Z)
-        .orderBy(F.desc("z"), "term").limit(TERMS).select("term")
-    )
-    chosen_terms = F.broadcast(rows.sparkSession.createDataFrame(terms.collect(), "term string"))
-    held = (
-        words.join(chosen_terms, "term").groupBy("doc_id").agg(F.collect_list("term").alias("terms")).collect()
-    )
-    by_doc = {row["doc_id"]: Counter(row["terms"]) for row in held}
-    found = sorted((row["doc_id"], row["toxic"]) for row in rows.select("doc_id", "toxic").collect())
-    vectors = [by_doc.get(doc, Counter()) for doc, _ in found]
+    ones = sizes.get(1, 0)
+    terms = _telling_terms(rows, ones, sum(sizes.values()) - ones)
+    held = rows.mapInArrow(partial(_example_terms, terms=terms), "doc_id long, toxic long, terms array<string>")
+    found = sorted((row["doc_id"], row["toxic"], row["terms"]) for row in held.collect())
     rows.unpersist()
-    index = BlockMaxIndex(vectors, [toxic for _, toxic in found], Counter(term for v in vectors for term in v))
-    return index, [doc for doc, _ in found]
+    vectors = [Counter(held) for _, _, held in found]
+    index = BlockMaxIndex(vectors, [int(toxic == 1) for _, toxic, _ in found], Counter(term for v in vectors for term in v))
+    return index, [doc for doc, _, _ in found]
 
 
 class Scorer:
@@ -151,12 +214,10 @@ class Scorer:
 
     def __init__(self, model: tuple[BlockMaxIndex, list]):
         self.index, self.example_ids = model
-        self.terms, self.searched = set(self.index.idf), {}
+        self.stems, self.searched = Stems(self.index.idf), {}
 
     def __call__(self, text: str | None) -> tuple[float, list]:
-        words = LETTERS((text or "").lower())
-        held = self.terms.intersection(words)
-        counts = tuple(sorted(Counter(w for w in words if w in held).items())) if held else ()
+        counts = tuple(sorted(self.stems.counts(text).items()))
         if counts not in self.searched:
             if len(self.searched) > CACHED_SEARCHES:
                 self.searched.clear()
