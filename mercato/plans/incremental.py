@@ -9,9 +9,12 @@ also cuts the lineage that would otherwise grow with every batch.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.operators.latest import review_rank
 from mercato.plans import core
@@ -19,32 +22,71 @@ from mercato.sources import cleaning
 from mercato.sources import contracts as C
 
 
+def one_version(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key: of several versions, the one whose events reach furthest."""
+    times = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    rank = times[::-1] + [c for c in rows.columns if c not in times]
+    return rows.groupBy(key).agg(F.max(F.struct(*rank)).alias("row")).select(*[F.col(f"row.{c}") for c in rows.columns])
+
+
 def upsert(current: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    """Rows of ``current`` whose key the batch does not carry, plus the batch rows."""
+    """Rows of ``current`` whose key the batch does not carry, plus one row per key of the batch."""
+    batch = one_version(batch, key)
     if current is None:
         return batch
     return current.join(batch.select(key), key, "left_anti").unionByName(batch)
 
 
-class _Versioned:
-    """A table kept as numbered versions under a folder; the newest is current."""
+class StoredState:
+    """Tables kept as numbered versions under a folder, with a record of each committed batch.
+
+    A batch writes its tables under the next number and then its commit
+    record.  Only committed versions are ever read, so a batch that stopped
+    halfway leaves no trace and its retry overwrites what it left.
+    """
+
+    COMMITS = "batch_id string, version long, tables array<string>"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = -1
+        self.commits = self._committed()
+
+    def _committed(self) -> list:
+        try:
+            return self.spark.read.schema(self.COMMITS).parquet(f"{self.root}/commits/*").orderBy("version").collect()
+        except AnalysisException:  # nothing committed yet
+            return []
 
-    def current(self) -> DataFrame | None:
-        if self.version < 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v={self.version}")
+    @property
+    def next_version(self) -> int:
+        return self.commits[-1]["version"] + 1 if self.commits else 0
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        self.version += 1
-        path = f"{self.root}/v={self.version}"
+    def applied(self, batch_id: str | None) -> bool:
+        return batch_id is not None and any(c["batch_id"] == batch_id for c in self.commits)
+
+    def path(self, table: str, version: int) -> str:
+        return f"{self.root}/{table}/v={version}"
+
+    def write(self, table: str, df: DataFrame) -> DataFrame:
+        """Store a table for the batch under way and read it back."""
+        path = self.path(table, self.next_version)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def versions(self, table: str) -> list[str]:
+        return [self.path(table, c["version"]) for c in self.commits if table in c["tables"]]
+
+    def latest(self, table: str) -> DataFrame | None:
+        paths = self.versions(table)
+        return self.spark.read.parquet(paths[-1]) if paths else None
+
+    def commit(self, batch_id: str | None, tables: list[str]) -> None:
+        version = self.next_version
+        record = self.spark.createDataFrame([(batch_id, version, tables)], self.COMMITS)
+        record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/{version}")
+        self.commits = self._committed()
+
 
 class IncrementalOrderFacts:
     """``fact_orders`` kept current as batches of orders, customers and items arrive.
@@ -54,81 +96,69 @@ class IncrementalOrderFacts:
     rebuilt from the staged state and swapped in: orders in the batch, orders
     with new items, and orders of customers whose row changed.  An order
     whose items or customer arrive in a later batch is fixed by that batch.
+    The state lives in ``work_dir``; a new object over it goes on from there.
     """
 
-    APPENDED = ("order_items", "payments", "reviews")
-
     def __init__(self, spark: SparkSession, work_dir: str, rate_documents: DataFrame):
         self.spark = spark
         self.rate_documents = rate_documents
-        root = work_dir.rstrip("/")
-        self.orders = _Versioned(spark, f"{root}/orders")
-        self.customers = _Versioned(spark, f"{root}/customers")
-        self.facts = _Versioned(spark, f"{root}/fact_orders")
-        self.appended = {name: f"{root}/{name}" for name in self.APPENDED}
-        self._has_appended: set[str] = set()
-
-    def _append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.appended[name])
-        self._has_appended.add(name)
-
-    def _items(self) -> DataFrame:
-        if "order_items" in self._has_appended:
-            return self.spark.read.parquet(self.appended["order_items"])
-        return self.spark.createDataFrame([], C.ORDER_ITEMS.staged_schema())
-
-    def apply(self, raw_batch: Mapping[str, DataFrame]) -> DataFrame:
-        """Apply one batch of raw rows keyed by raw table name; returns the current facts."""
+        self.state = StoredState(spark, work_dir)
+
+    def facts(self) -> DataFrame:
+        current = self.state.latest("fact_orders")
+        return current if current is not None else self._empty_facts()
+
+    def apply(self, raw_batch: Mapping[str, DataFrame], batch_id: str | None = None) -> DataFrame:
+        """Apply one batch of raw rows keyed by raw table name; returns the current facts.
+
+        A batch whose ``batch_id`` was applied before changes nothing.
+        """
+        state = self.state
+        if state.applied(batch_id):
+            return self.facts()
         staged = cleaning.stage_sources({**raw_batch, C.RATE_DOCUMENTS: self.rate_documents})
-        empty = {c.raw_table: None for c in C.CONTRACTS}
-        batch = {**empty, **raw_batch}
-
-        touched = []
-        if batch["order_headers"] is not None:
-            new_orders = staged.orders
-            orders = self.orders.replace(upsert(self.orders.current(), new_orders, "order_id"))
-            touched.append(new_orders.select("order_id"))
-        else:
-            orders = self.orders.current()
-        if batch["customers"] is not None:
-            new_customers = staged.customers
-            customers = self.customers.replace(
-                upsert(self.customers.current(), new_customers, "customer_id")
-            )
+        arrived = {name for name, df in raw_batch.items() if df is not None}
+        written, touched = [], []
+
+        orders, customers = state.latest("orders"), state.latest("customers")
+        if "order_headers" in arrived:
+            orders = state.write("orders", upsert(orders, staged.orders, "order_id"))
+            written.append("orders")
+            touched.append(staged.orders.select("order_id"))
+        if "customers" in arrived:
+            customers = state.write("customers", upsert(customers, staged.customers, "customer_id"))
+            written.append("customers")
             if orders is not None:
-                touched.append(
-                    orders.join(new_customers.select("customer_id"), "customer_id", "left_semi").select(
-                        "order_id"
-                    )
-                )
-        else:
-            customers = self.customers.current()
-        if batch["order_items"] is not None:
-            new_items = staged.order_items
-            self._append("order_items", new_items)
+                changed = staged.customers.select("customer_id")
+                touched.append(orders.join(changed, "customer_id", "left_semi").select("order_id"))
+        item_paths = state.versions("order_items")
+        if "order_items" in arrived:
+            new_items = state.write("order_items", staged.order_items)
+            item_paths = [*item_paths, state.path("order_items", state.next_version)]
+            written.append("order_items")
             touched.append(new_items.select("order_id"))
-        if batch["order_payments"] is not None:
-            self._append("payments", staged.payments)
-        if batch["order_reviews"] is not None:
-            self._append("reviews", staged.reviews)
-
-        current = self.facts.current()
-        if orders is None or customers is None or not touched:
-            return current if current is not None else self._empty_facts()
-
-        keys = touched[0]
-        for t in touched[1:]:
-            keys = keys.unionByName(t)
-        keys = keys.distinct()
-        rebuilt = core.fact_orders(
-            orders.join(keys, "order_id", "left_semi"),
-            customers,
-            self._items().join(keys, "order_id", "left_semi"),
-        )
-        if current is None:
-            return self.facts.replace(rebuilt)
-        kept = current.join(keys, "order_id", "left_anti")
-        return self.facts.replace(kept.unionByName(rebuilt))
+        for raw_name, name in (("order_payments", "payments"), ("order_reviews", "reviews")):
+            if raw_name in arrived:
+                state.write(name, staged.table(name))
+                written.append(name)
+
+        if orders is not None and customers is not None and touched:
+            items = (
+                self.spark.read.parquet(*item_paths)
+                if item_paths
+                else self.spark.createDataFrame([], C.ORDER_ITEMS.staged_schema())
+            )
+            keys = reduce(DataFrame.unionByName, touched).distinct()
+            facts = core.fact_orders(
+                orders.join(keys, "order_id", "left_semi"), customers, items.join(keys, "order_id", "left_semi")
+            )
+            current = state.latest("fact_orders")
+            if current is not None:
+                facts = current.join(keys, "order_id", "left_anti").unionByName(facts)
+            state.write("fact_orders", facts)
+            written.append("fact_orders")
+        state.commit(batch_id, written)
+        return self.facts()
 
     def _empty_facts(self) -> DataFrame:
         schema = (
@@ -153,7 +183,7 @@ class LatestReviewScores:
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
-        self.table = _Versioned(spark, f"{work_dir.rstrip('/')}/latest_reviews")
+        self.state = StoredState(spark, work_dir)
 
     @staticmethod
     def _best(reviews: DataFrame) -> DataFrame:
@@ -168,16 +198,21 @@ class LatestReviewScores:
 
     def merge(self, staged_reviews: DataFrame) -> DataFrame:
         arriving = self._best(staged_reviews.where(F.col("score").isNotNull()))
-        current = self.table.current()
+        current = self.state.latest("latest_reviews")
         if current is None:
-            return self.table.replace(arriving)
+            return self._replace(arriving)
         contenders = current.join(arriving.select("order_id"), "order_id", "left_semi").unionByName(arriving)
         winners = self._best(contenders)
         untouched = current.join(arriving.select("order_id"), "order_id", "left_anti")
-        return self.table.replace(untouched.unionByName(winners))
+        return self._replace(untouched.unionByName(winners))
+
+    def _replace(self, best: DataFrame) -> DataFrame:
+        stored = self.state.write("latest_reviews", best)
+        self.state.commit(None, ["latest_reviews"])
+        return stored
 
     def scores(self) -> DataFrame:
-        current = self.table.current()
+        current = self.state.latest("latest_reviews")
         if current is None:
             return self.spark.createDataFrame([], "order_id string, score bigint")
         return current.select("order_id", "score")

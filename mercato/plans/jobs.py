@@ -6,7 +6,9 @@ A warehouse is a folder (on the cluster's shared file system) holding
 * ``<layer>/<model>``: the 19 stored models, one folder per model,
 * ``_manifests/<layer>.<object>``: one small Parquet record per object with
   its status, the fingerprint of the inputs it was built from and its row
-  count.
+  count.  A staged table's inputs are the raw files; a model's inputs are the
+  staged tables and the stored models before it, as they were when it was
+  built.
 
 Every object is written in three steps: its manifest is set to
 ``building``, the data is replaced, then the manifest is set to ``done``.
@@ -21,6 +23,7 @@ tables, so each model is computed once and long lineages are cut.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -82,6 +85,12 @@ def input_fingerprint(raw: Mapping[str, DataFrame], names: Iterable[str] = RAW_T
     return f"v{MODEL_VERSION}-{row['n']}-{row['h']}"
 
 
+def derived_fingerprint(name: str, inputs: Mapping[str, str]) -> str:
+    """Fingerprint of a model from the fingerprints of the stored objects it may read."""
+    text = json.dumps([MODEL_VERSION, name, sorted(inputs.items())])
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 class Warehouse:
     """Paths, manifests and catalog registration of one warehouse folder."""
 
@@ -181,8 +190,11 @@ def _ingest(
     for c in CONTRACTS:
         m = wh.manifest(STAGED, c.staged_table)
         counts.append((c.staged_table, m["row_count"]))
-    stored = cleaning.staged_from_tables({c.staged_table: wh.read(STAGED, c.staged_table) for c in CONTRACTS})
-    return stored, counts
+    return _stored_staged(wh), counts
+
+
+def _stored_staged(wh: Warehouse) -> cleaning.Staged:
+    return cleaning.staged_from_tables({c.staged_table: wh.read(STAGED, c.staged_table) for c in CONTRACTS})
 
 
 def ingest_into(
@@ -219,8 +231,11 @@ def build_warehouse(
     layers: Sequence[str] = LAYERS,
     resume: bool = False,
 ) -> DataFrame:
-    """Ingest, then rebuild the named layers in dependency order.
+    """Rebuild the named layers in dependency order.
 
+    A refresh of all four layers ingests the raw sources first.  A refresh of
+    some layers reads the staged tables and the other layers as stored, and
+    changes nothing outside the layers it names.
     Tables are stored under the warehouse folder and registered as
     ``<layer>.<model>``; views are published as temporary views named after
     the model.  With ``resume``, objects that are complete and built from
@@ -232,26 +247,35 @@ def build_warehouse(
     if not layers:
         raise ValueError("name at least one of the layers core, rollup, kpi, bi")
     wh = Warehouse(spark, warehouse_dir)
-    fingerprint = input_fingerprint(raw)
+    ingest = layers == list(LAYERS)
 
     lower_specs = _needed_lower(layers)
     missing = [f"{m.layer}.{m.name}" for m in lower_specs if not wh.is_complete(m.layer, m.name)]
+    if not ingest:
+        missing += [f"{STAGED}.{c.staged_table}" for c in CONTRACTS if not wh.is_complete(STAGED, c.staged_table)]
     if missing:
         raise MissingLayer(f"stored lower-layer objects are missing or incomplete: {', '.join(missing)}")
 
-    staged, _ = _ingest(spark, raw, wh, fingerprint, resume=resume)
+    if ingest:
+        staged, _ = _ingest(spark, raw, wh, input_fingerprint(raw), resume=resume)
+    else:
+        staged = _stored_staged(wh)
     stored: dict[str, DataFrame] = {m.name: wh.read(m.layer, m.name) for m in lower_specs}
+    inputs = {f"{STAGED}.{c.staged_table}": wh.manifest(STAGED, c.staged_table)["fingerprint"] for c in CONTRACTS}
+    inputs |= {f"{m.layer}.{m.name}": wh.manifest(m.layer, m.name)["fingerprint"] for m in lower_specs}
 
     report = []
     for spec in MODELS:
         if spec.layer not in layers or spec.kind != TABLE:
             continue
+        fingerprint = derived_fingerprint(spec.name, inputs)
         if resume and wh.is_current(spec.layer, spec.name, fingerprint):
             rows = wh.manifest(spec.layer, spec.name)["row_count"]
             wh.register(spec.layer, spec.name)
         else:
             df = Marketplace(spark, staged, lower=stored).model(spec.name)
             rows = wh.replace(spec.layer, spec.name, df, fingerprint)
+        inputs[f"{spec.layer}.{spec.name}"] = fingerprint
         stored[spec.name] = wh.read(spec.layer, spec.name)
         report.append((spec.layer, spec.name, TABLE, rows))
 

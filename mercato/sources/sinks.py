@@ -46,14 +46,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, check_header: bool = True) -> DataFrame:
     """Read headed CSV parts; quoted line breaks stay inside their field.
 
-    Without a schema every column is read as text and bound by header name.
+    Without a schema every column is read as text and named by the first
+    file's header.  With one, a file whose header differs fails the job unless
+    ``check_header`` is off.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
+        reader = reader.schema(schema).option("enforceSchema", str(not check_header).lower())
     return reader.csv(path)
 
 

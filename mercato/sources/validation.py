@@ -182,7 +182,7 @@ def violation_report(df: DataFrame, contract: Contract) -> DataFrame:
 
 
 def rate_document_report(documents: DataFrame, currency: str = rate_docs.USD) -> DataFrame:
-    """Checks of the rate document: the ``rates`` column exists and lists ``currency``."""
+    """Checks of the rate document: ``rates`` exists, has a rate for ``currency`` and no code twice."""
     spark = documents.sparkSession
     table = "rate_documents"
     if "rates" not in documents.columns:
@@ -190,7 +190,10 @@ def rate_document_report(documents: DataFrame, currency: str = rate_docs.USD) ->
             [(table, "rates", CHECK_MISSING, 1), (table, "rates", CHECK_CAST, 0)], REPORT_SCHEMA
         )
     doc = rate_docs.latest_document(documents)
-    has_code = F.exists("rates", lambda e: e["code"] == currency)
+    codes = F.filter(F.transform("rates", lambda e: e["code"]), lambda c: c.isNotNull())
+    has_code = F.exists("rates", lambda e: (e["code"] == currency) & e["rate"].isNotNull()) & (
+        F.size(F.array_distinct(codes)) == F.size(codes)
+    )
     cast_row = doc.select(
         F.lit(table).alias("table_name"),
         F.lit("rates").alias("column_name"),

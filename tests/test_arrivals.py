@@ -45,10 +45,24 @@ def test_incremental_facts_equal_the_full_build(spark, sf001, scratch_dir):
     _same(result, q.fact_orders(spark, sf001))
 
 
+def test_incremental_state_survives_reopening_replays_and_repeated_keys(spark, sf001, scratch_dir):
+    raw = RawFolder(spark, sf001)
+    names = ("order_headers", "customers", "order_items")
+    for i in (0, 1, 1):  # the second batch arrives twice
+        batch = {name: _part(raw[name], i, 2) for name in names}
+        # A made-up earlier version of each order, before it was approved or delivered.
+        early = batch["order_headers"].withColumns(
+            {c: F.lit(None).cast("string") for c in ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")}
+        )
+        batch["order_headers"] = batch["order_headers"].unionByName(early)
+        result = IncrementalOrderFacts(spark, scratch_dir, raw["rate_documents"]).apply(batch, f"part-{i}")
+    _same(result, q.fact_orders(spark, sf001))
+
+
 def test_latest_reviews_merge_equals_the_full_build(spark, odd, scratch_dir):
     raw = RawFolder(spark, odd)
-    latest = LatestReviewScores(spark, scratch_dir)
     for i in range(4):
+        latest = LatestReviewScores(spark, scratch_dir)  # reopened for every batch
         latest.merge(cleaning.clean_reviews(_part(raw["order_reviews"], i, 4)))
     _same(latest.scores(), q.fact_reviews(spark, odd))
 

@@ -11,6 +11,7 @@ from mercato.plans import from_folder as q
 from mercato.plans.warehouse import MODELS
 from mercato.sources import cleaning, sinks
 from mercato.sources import contracts as C
+from mercato.sources.landing import scan_landed_csv
 from mercato.sources.raw import RawFolder
 from mercato.sources.validation import ContractViolation
 
@@ -68,6 +69,7 @@ def test_resume_after_a_stop_ends_like_an_uninterrupted_run(spark, sf001, refres
     uninterrupted, _ = refreshed
     raw = RawFolder(spark, sf001)
     root = fresh_dir(spark, "test-resume")
+    jobs.ingest_into(spark, raw, root)
     jobs.build_warehouse(spark, raw, root, layers=["core", "rollup"])
     wh = jobs.Warehouse(spark, root)
     scratch = fresh_dir(spark, "test-partial")
@@ -98,10 +100,42 @@ def test_refresh_of_one_layer_replaces_only_that_layer(spark, sf001, refreshed):
     raw = RawFolder(spark, sf001)
     jobs.build_warehouse(spark, raw, root)
     wh = jobs.Warehouse(spark, root)
-    core_before = wh.manifest("core", "fact_orders")["written_at"]
+    others = [("core", "fact_orders")] + [("staged", c.staged_table) for c in C.CONTRACTS]
+    before = [wh.manifest(*name)["written_at"] for name in others]
     report = jobs.build_warehouse(spark, raw, root, layers=["bi"]).collect()
     assert {r["layer"] for r in report} == {"bi"}
-    assert wh.manifest("core", "fact_orders")["written_at"] == core_before
+    assert [wh.manifest(*name)["written_at"] for name in others] == before
+
+
+def test_resume_replaces_models_built_from_older_lower_layers(spark, sf001, refreshed, scratch_dir):
+    later = RawFolder(spark, sf001)
+    earlier = dict(later) | {"order_headers": later["order_headers"].where(F.hash("order_id") % 2 == 0)}
+    earlier["order_headers"].write.parquet(f"{scratch_dir}/earlier")
+    earlier["order_headers"] = spark.read.parquet(f"{scratch_dir}/earlier")
+    root = f"{scratch_dir}/warehouse"
+    jobs.ingest_into(spark, earlier, root)
+    jobs.build_warehouse(spark, earlier, root, layers=["core"])
+    jobs.ingest_into(spark, later, root)
+    jobs.build_warehouse(spark, later, root, layers=["rollup"])
+    jobs.build_warehouse(spark, later, root, resume=True)
+    _same_objects(_stored_rows(spark, refreshed[0]), _stored_rows(spark, root))
+
+
+def test_a_repeated_currency_stops_the_ingest_before_any_write(spark, sf001, scratch_dir):
+    raw = dict(RawFolder(spark, sf001))
+    # A made-up document that lists every rate twice.
+    raw["rate_documents"] = raw["rate_documents"].withColumn("rates", F.concat("rates", "rates"))
+    with pytest.raises(ContractViolation, match="rate_documents.rates"):
+        jobs.ingest_into(spark, raw, scratch_dir)
+    assert jobs.Warehouse(spark, scratch_dir).manifest("staged", "customers") is None
+
+
+def test_landed_files_bind_columns_by_their_own_header(spark, sf001, scratch_dir):
+    table = RawFolder(spark, sf001)["sellers"]
+    for names in (table.columns, table.columns[::-1]):
+        sinks.write_csv(table.select(*names), f"{scratch_dir}/{names[0]}")
+    back = scan_landed_csv(spark, f"{scratch_dir}/*", C.SELLERS)
+    assert not diff_rows(rows_of_spark(back)[1], rows_of_spark(table.unionAll(table))[1])
 
 
 def test_ingest_checks_every_source_before_writing(spark, sf001, scratch_dir):
