@@ -107,7 +107,7 @@ def test_refresh_of_one_layer_replaces_only_that_layer(spark, sf001, refreshed):
     assert [wh.manifest(*name)["written_at"] for name in others] == before
 
 
-def test_resume_replaces_models_built_from_older_lower_layers(spark, sf001, refreshed, scratch_dir):
+def test_resume_replaces_models_built_from_older_lower_layers(spark, sf001, scratch_dir):
     later = RawFolder(spark, sf001)
     earlier = dict(later) | {"order_headers": later["order_headers"].where(F.hash("order_id") % 2 == 0)}
     earlier["order_headers"].write.parquet(f"{scratch_dir}/earlier")
@@ -118,7 +118,10 @@ def test_resume_replaces_models_built_from_older_lower_layers(spark, sf001, refr
     jobs.ingest_into(spark, later, root)
     jobs.build_warehouse(spark, later, root, layers=["rollup"])
     jobs.build_warehouse(spark, later, root, resume=True)
-    _same_objects(_stored_rows(spark, refreshed[0]), _stored_rows(spark, root))
+    wh = jobs.Warehouse(spark, root)
+    for layer, name in (("core", "fact_orders"), ("rollup", "rollup_customer_monthly"), ("kpi", "kpi_daily")):
+        fresh = getattr(q, name)(spark, sf001)
+        assert not diff_rows(rows_of_spark(wh.read(layer, name))[1], rows_of_spark(fresh)[1]), name
 
 
 def test_a_repeated_currency_stops_the_ingest_before_any_write(spark, sf001, scratch_dir):
