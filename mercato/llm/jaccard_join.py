@@ -131,9 +131,8 @@ def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node, by minimum labels and shortcuts."""
     edges = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
-    labels = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("label"))
+    labels = stored(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("label")), "labels")
     while True:
-        labels = stored(labels, "labels")
         of_b = labels.select(F.col("a").alias("b"), F.col("label").alias("near"))
         nearest = edges.join(of_b, "b").groupBy("a").agg(F.min("near").alias("near"))
         lower = labels.join(nearest, "a").select("a", F.least("label", "near").alias("to"), "label")
