@@ -6,7 +6,8 @@ words counts as repeated.  Of the five-word names inside each such window
 the least one is its anchor; neighbouring windows mostly share theirs, so
 there is about one anchor for every five words.  Only windows whose anchor
 also occurs in another document can repeat, and only these are compared in
-full by their 13-word names.
+full by their 13-word names.  Documents whose whole text an earlier document
+holds repeat in every window, so their windows are not compared at all.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ ANCHOR = 5
 
 
 def _window_anchors(names: np.ndarray) -> np.ndarray:
-    """The least inner name of each window."""
-    inner = runs(names, ANCHOR)
+    """The least inner name of each window.
+
+    Anchors only choose what is compared, so 48 bits do; they shuffle in less space.
+    """
+    inner = runs(names, ANCHOR) >> np.uint64(16)
     width = WINDOW - ANCHOR + 1
     least, size = inner, 1
     while size < width:
@@ -82,7 +86,9 @@ def _kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names, _ = word_names([texts[row]])
             if len(names) < WINDOW:
                 continue
-            repeated = np.isin(runs(names, WINDOW), np.asarray(part.column(2)[row].values).view(np.uint64))
+            known = np.asarray(part.column(2)[row].values).view(np.uint64)
+            # An empty list marks a text that repeats as a whole.
+            repeated = np.isin(runs(names, WINDOW), known) if len(known) else np.ones(len(names) - WINDOW + 1, bool)
             change = np.zeros(len(names) + 1, np.int64)
             change[: len(repeated)] += repeated
             change[WINDOW : WINDOW + len(repeated)] -= repeated
@@ -108,6 +114,16 @@ def _in_other_documents(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _whole_copies(texts: DataFrame) -> DataFrame:
+    """Ids all of whose texts a document of smaller id holds unchanged."""
+    digests = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    return (
+        digests.join(first, "digest").groupBy("doc_id").agg(F.bool_and(F.col("doc_id") > F.col("first")).alias("copy"))
+        .where("copy").select("doc_id")
+    )
+
+
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document without the words of 13-word windows that start in a document of smaller id.
 
@@ -125,8 +141,12 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     anchors = texts.mapInArrow(_anchors, "doc_id long, anchor long")
     shared = anchors.join(_in_other_documents(anchors, "anchor"), "anchor", "left_semi")
-    near = beside(shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "inner")
+    copies = _whole_copies(texts)
+    chosen = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).join(copies, "doc_id", "left_anti")
+    near = beside(chosen, "inner")
     windows = near.mapInArrow(_windows, "doc_id long, name long")
     repeated = windows.join(_in_other_documents(windows, "name"), "name").where("doc_id > first")
-    lists = repeated.groupBy("doc_id").agg(F.collect_set("name").alias("names"))
+    lists = repeated.groupBy("doc_id").agg(F.collect_set("name").alias("names")).unionByName(
+        copies.withColumn("names", F.array().cast("array<bigint>"))
+    )
     return beside(lists, "left").mapInArrow(_kept, "doc_id long, n_words long, n_removed long, kept_text string")
