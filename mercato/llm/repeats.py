@@ -17,7 +17,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.arrow import small_slices
@@ -106,17 +106,14 @@ def _kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _in_other_documents(rows: DataFrame, name: str) -> DataFrame:
-    """Names that more than one document holds, with the first of these."""
-    return (
-        rows.groupBy(name).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last").select(name, "first")
-    )
+def _on_several_rows(rows: DataFrame, name: str, *kept: Column) -> DataFrame:
+    """Names that more than one row holds, with further aggregates."""
+    return rows.groupBy(name).agg(F.count("*").alias("rows"), *kept).where("rows > 1").drop("rows")
 
 
 def _whole_copies(texts: DataFrame) -> DataFrame:
     """Ids all of whose texts a document of smaller id holds unchanged."""
-    digests = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    digests = texts.where("text IS NOT NULL").select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     return (
         digests.join(first, "digest").groupBy("doc_id").agg(F.bool_and(F.col("doc_id") > F.col("first")).alias("copy"))
@@ -134,19 +131,19 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
-    def beside(lists: DataFrame, how: str) -> DataFrame:
-        """Texts with a list for their id; both joins can share one shuffle of the texts."""
-        lists = lists.withColumnRenamed("doc_id", "of_id")
-        return texts.join(lists, texts["doc_id"].eqNullSafe(lists["of_id"]), how).drop("of_id")
+    # Both joins read one shuffle of these, and lists grouped by id need no second one.
+    numbered = texts.where("doc_id IS NOT NULL")
 
-    anchors = texts.mapInArrow(_anchors, "doc_id long, anchor long")
-    shared = anchors.join(_in_other_documents(anchors, "anchor"), "anchor", "left_semi")
-    copies = _whole_copies(texts)
+    anchors = numbered.mapInArrow(_anchors, "doc_id long, anchor long")
+    shared = anchors.join(_on_several_rows(anchors, "anchor"), "anchor", "left_semi")
+    copies = _whole_copies(numbered)
     chosen = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).join(copies, "doc_id", "left_anti")
-    near = beside(chosen, "inner")
-    windows = near.mapInArrow(_windows, "doc_id long, name long")
-    repeated = windows.join(_in_other_documents(windows, "name"), "name").where("doc_id > first")
-    lists = repeated.groupBy("doc_id").agg(F.collect_set("name").alias("names")).unionByName(
-        copies.withColumn("names", F.array().cast("array<bigint>"))
-    )
-    return beside(lists, "left").mapInArrow(_kept, "doc_id long, n_words long, n_removed long, kept_text string")
+    windows = numbered.join(chosen, "doc_id").mapInArrow(_windows, "doc_id long, name long")
+    first = _on_several_rows(windows, "name", F.min("doc_id").alias("first"))
+    repeated = windows.join(first, "name").where("doc_id > first").select("doc_id", "name")
+    # Whole copies get an empty list, because sets leave out nulls.
+    whole = copies.withColumn("name", F.lit(None).cast("long"))
+    lists = repeated.unionByName(whole).groupBy("doc_id").agg(F.collect_set("name").alias("names"))
+    unnumbered = texts.where("doc_id IS NULL").withColumn("names", F.lit(None).cast("array<long>"))
+    kept = "doc_id long, n_words long, n_removed long, kept_text string"
+    return numbered.join(lists, "doc_id", "left").mapInArrow(_kept, kept).unionByName(unnumbered.mapInArrow(_kept, kept))
