@@ -1,259 +1,222 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over word stems that toxic examples hold
-far more often than others; a stem covers the inflected forms of a word.  The examples stand in an inverted index whose
-postings are cut into blocks; each block knows the largest weight of each
-word.  A search takes blocks by falling upper bound and ends when no block
-left can reach the nearest examples found, so the neighbours are exact.
-Their votes, weighted by cosine, give the score.
+Examples and texts are TF-IDF vectors over all words of the examples, toxic
+or not.  A word's weight also grows with what it tells about the label (the
+root of its information gain), so that texts on one subject but of different
+tone lie apart.  Cosines with all examples are computed, so the neighbours
+are exact: frequent words by a matrix product, the others by an inverted
+index.  The neighbours vote, closer ones with more weight; an equal text
+nearly decides alone.
 """
 
 from __future__ import annotations
 
-import math
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.arrow import small_slices
+from mercato.llm.arrow import lists, small_slices
 from mercato.llm.sampling import bounded_sample
 
 EXAMPLES = 20_000
-TERMS = 4_096
-STEM_LETTERS = (4, 5, 6, 7)
-LEAST_EXAMPLES = 3
-LEAST_SHARE = 0.01
-LEAST_RATIO = 20.0
-LEAST_Z = 6.0
-LEAST_CONTEXTS = 3
-LEAST_VARIETY = 0.5
-MANY_CONTEXTS = 24
-COUNTED_TERMS = 200_000
 NEIGHBOURS = 32
-BLOCK = 128
 PRIOR_VOTES = 1.0
-CACHED_SEARCHES = 100_000
+LEAST_DISTANCE = 0.01
+FREQUENT_SHARE = 1 / 12
+BATCH = 128
 CACHED_WORDS = 200_000
 LETTERS = re.compile(r"[^\W\d_]+").findall
 
 
-class BlockMaxIndex:
-    """Exact nearest examples by cosine, with an upper bound per block of examples."""
-
-    def __init__(self, vectors: list[dict[str, int]], labels: list[int], document_counts: dict[str, int]):
-        self.ids = [i for i, v in enumerate(vectors) if v]
-        self.labels = np.array([labels[i] for i in self.ids], float)
-        empty = [y for v, y in zip(vectors, labels, strict=True) if not v]
-        self.rate = (sum(labels) + 0.5) / (len(labels) + 1)
-        self.empty_rate = (sum(empty) + self.rate) / (len(empty) + 1)
-        total = len(vectors)
-        self.idf = {term: math.log((1 + total) / (1 + n)) + 1 for term, n in document_counts.items()}
-        self.blocks = -(-len(self.ids) // BLOCK)
-        postings: dict[str, tuple[list, list]] = {term: ([], []) for term in self.idf}
-        for at, i in enumerate(self.ids):
-            for term, weight in self.vector(vectors[i]).items():
-                postings[term][0].append(at)
-                postings[term][1].append(weight)
-        self.postings, self.most = {}, {}
-        for term, (where, weights) in postings.items():
-            where, weights = np.array(where, np.int64), np.array(weights)
-            most = np.zeros(self.blocks)
-            np.maximum.at(most, where // BLOCK, weights)
-            self.most[term] = most
-            self.postings[term] = where, weights, np.searchsorted(where, np.arange(self.blocks + 1) * BLOCK)
-
-    def vector(self, counts: dict[str, int]) -> dict[str, float]:
-        weights = {term: (1 + math.log(n)) * self.idf[term] for term, n in counts.items()}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {term: w / norm for term, w in weights.items()}
-
-    def nearest(self, counts: dict[str, int], most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``most`` nearest examples with a common term."""
-        query = self.vector(counts)
-        bound = sum(weight * self.most[term] for term, weight in query.items())
-        found, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or len(found) == most and bound[block] <= cosines[-1]:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in query.items():
-                where, weights, begins = self.postings[term]
-                part = slice(begins[block], begins[block + 1])
-                scores[where[part] - block * BLOCK] += weight * weights[part]
-            near = np.flatnonzero(scores)
-            found, cosines = np.r_[found, near + block * BLOCK], np.r_[cosines, scores[near]]
-            best = np.lexsort((found, -cosines))[:most]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
-
-    def score(self, counts: dict[str, int]) -> tuple[float, list[int]]:
-        """Share of toxic votes, smoothed by the overall rate, and the examples that voted."""
-        if not counts:
-            return self.empty_rate, []
-        found, cosines = self.nearest(counts, NEIGHBOURS)
-        votes = float((cosines * self.labels[found]).sum() + PRIOR_VOTES * self.rate)
-        return votes / float(cosines.sum() + PRIOR_VOTES), [self.ids[i] for i in found[:3].tolist()]
-
-
-class Stems:
-    """Maps words to indexed terms: a word's shortest beginning among them, or the word itself."""
-
-    def __init__(self, terms: Iterable[str]):
-        self.terms, self.known = frozenset(terms), {}
-
-    def __call__(self, word: str) -> str | None:
-        if word not in self.known:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            self.known[word] = next((s for s in stems(word) if s in self.terms), None)
-        return self.known[word]
-
-    def counts(self, text: str | None) -> Counter[str]:
-        found = Counter(map(self, LETTERS((text or "").lower())))
-        del found[None]
-        return found
-
-
-def stems(word: str) -> list[str]:
-    """Beginnings of a word, shortest first, and the word itself."""
-    return [word[:n] for n in STEM_LETTERS if n < len(word)] + [word]
-
-
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Toxic and other examples per stem, and a bit set of hashed words that stand before it."""
-    counts: dict[str, list[int]] = {}
-
-    def flush() -> pa.RecordBatch:
-        columns = list(zip(*counts.values(), strict=True)) or [(), (), ()]
-        contexts = np.array(columns[2], np.uint64).view(np.int64)
-        out = [pa.array(counts, pa.string()), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(contexts)]
-        counts.clear()
-        return pa.RecordBatch.from_arrays(out, ["term", "ones", "zeros", "contexts"])
-
-    for part in small_slices(batches):
-        for text, toxic in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
-            words = LETTERS(text.lower())
-            first: dict[str, int] = {}
-            for word, before in dict(zip(words, ["", *words], strict=False)).items():
-                context = 1 << (zlib.crc32(before.encode()) & 63)
-                for stem in stems(word):
-                    first.setdefault(stem, context)
-            for stem, context in first.items():
-                held = counts.setdefault(stem, [0, 0, 0])
-                held[0 if toxic == 1 else 1] += 1
-                held[2] |= context
-            if len(counts) > COUNTED_TERMS:
-                yield flush()
-    yield flush()
-
-
-def _telling_terms(rows: DataFrame, ones: int, zeros: int) -> list[str]:
-    """Stems that toxic examples hold far more often than others do, the most certain first."""
-    share = lambda name, all_: F.col(name) / max(1, all_)
-    pooled = (F.col("ones") + F.col("zeros")) / max(1, ones + zeros)
-    spread = F.sqrt(pooled * (1 - pooled) * (1 / max(1, ones) + 1 / max(1, zeros)))
-    # In copies of one text a word always follows the same word; such words say nothing about other texts.
-    varied = F.least(F.lit(MANY_CONTEXTS), F.greatest(F.lit(LEAST_CONTEXTS), LEAST_VARIETY * (F.col("ones") + F.col("zeros"))))
-    found = (
-        rows.mapInArrow(_count_terms, "term string, ones long, zeros long, contexts long")
-        .groupBy("term").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"), F.bit_or("contexts").alias("contexts"))
-        .where(F.col("ones") >= max(LEAST_EXAMPLES, LEAST_SHARE * ones))
-        .where((F.col("ones") + 0.5) / max(1, ones) >= LEAST_RATIO * (F.col("zeros") + 0.5) / max(1, zeros))
-        .where(F.bit_count("contexts") >= varied)
-        .withColumn("z", (share("ones", ones) - share("zeros", zeros)) / F.greatest(spread, F.lit(1e-9)))
-        .where(F.col("z") >= LEAST_Z)
-        .orderBy(F.desc("z"), "term").limit(TERMS)
-    )
-    return [row["term"] for row in found.select("term").collect()]
+class WordIds(dict):
+    """64-bit ids of words, remembered."""
 
+    def __missing__(self, word: str) -> int:
+        found = self[word] = int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little", signed=True)
+        return found
 
-def _example_terms(batches: Iterable[pa.RecordBatch], terms: list[str]) -> Iterator[pa.RecordBatch]:
-    counts = Stems(terms).counts
+    def counts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of each text's distinct words, how often each occurs, and the number of ids per text."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        held = [Counter(LETTERS((text or "").lower())) for text in texts]
+        lengths = np.array([len(words) for words in held], np.int64)
+        total = int(lengths.sum())
+        ids = np.fromiter((self[word] for words in held for word in words), np.int64, total)
+        return ids, np.fromiter((n for words in held for n in words.values()), np.int32, total), lengths
+
+
+def _entropy(share: np.ndarray) -> np.ndarray:
+    share = np.clip(share, 1e-12, 1 - 1e-12)
+    return -share * np.log(share) - (1 - share) * np.log(1 - share)
+
+
+class Examples:
+    """Labelled texts as unit vectors, searched for the nearest ones by cosine."""
+
+    def __init__(self, example_ids: np.ndarray, shares: np.ndarray, ids: np.ndarray, counts: np.ndarray, lengths: np.ndarray):
+        # Ordered by id, whatever order the examples come in.  Long arrays are kept narrow for the driver's memory.
+        order = np.argsort(example_ids, kind="stable")
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        row = np.repeat(place, lengths)
+        self.example_ids, self.shares = example_ids[order], shares[order]
+        size, toxic = len(shares), shares.sum()
+        self.rate = (toxic + 0.5) / (size + 1)
+        self.terms = np.unique(ids)
+        term = np.searchsorted(self.terms, ids).astype(np.int32)
+        held = np.bincount(term, minlength=len(self.terms))
+        held_toxic = np.bincount(term, self.shares[row], len(self.terms))
+        with_term, without = _entropy(held_toxic / held), _entropy((toxic - held_toxic) / np.maximum(size - held, 1))
+        gain = _entropy(toxic / max(size, 1)) - (held * with_term + (size - held) * without) / max(size, 1)
+        weights = (np.log((1 + size) / (1 + held)) + 1) * np.sqrt(np.maximum(gain, 0))
+        self.weights = weights.astype(np.float32)
+        values = self.unit(term, counts, row, size)
+        frequent = held > FREQUENT_SHARE * size
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.matrix = np.zeros((int(frequent.sum()), size), np.float32)
+        often = frequent[term]
+        self.matrix[self.column[term[often]], row[often]] = values[often]
+        term, row, values = term[~often], row[~often], values[~often]
+        by_term = np.argsort(term, kind="stable")
+        self.where, self.values = row[by_term], values[by_term]
+        self.held = np.where(frequent, 0, held)
+        self.begins = np.cumsum(self.held) - self.held
+
+    def unit(self, term: np.ndarray, counts: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+        """Weights of the terms of each row, scaled to length 1."""
+        values = np.log(counts, dtype=np.float32)
+        values += 1
+        values *= self.weights[term]
+        norms = np.sqrt(np.bincount(row, values * values, rows)).astype(np.float32)
+        values /= np.where(norms > 0, norms, np.float32(1))[row]
+        return values
+
+    def cosines(self, ids: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Cosines of at most ``BATCH`` texts, one row each, with all examples."""
+        row = np.repeat(np.arange(len(lengths)), lengths)
+        term = np.minimum(np.searchsorted(self.terms, ids), len(self.terms) - 1)
+        known = self.terms[term] == ids
+        term, row = term[known], row[known]
+        values = self.unit(term, counts[known], row, len(lengths))
+        column = self.column[term]
+        often = column >= 0
+        # Always the same shape, so that a text's cosines don't depend on the texts beside it.
+        texts = np.zeros((BATCH, len(self.matrix)), np.float32)
+        texts[row[often], column[often]] = values[often]
+        found = texts @ self.matrix
+        term, row, values = term[~often], row[~often], values[~often]
+        ends = np.searchsorted(row, np.arange(len(lengths) + 1))
+        for text, (begin, end) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)):
+            held = self.held[term[begin:end]]
+            at = np.repeat(self.begins[term[begin:end]] - np.cumsum(held) + held, held) + np.arange(held.sum())
+            found[text] += np.bincount(self.where[at], np.repeat(values[begin:end], held) * self.values[at], len(self.shares))
+        return found[: len(lengths)]
+
+    def score(self, ids: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> tuple[list[float], list[list[int]]]:
+        """Share of toxic votes, smoothed by the overall rate, and the ids of the three nearest examples."""
+        if not len(self.terms):
+            return [self.rate] * len(lengths), [[] for _ in lengths]
+        scores, nearest = [], []
+        most = min(NEIGHBOURS, len(self.shares))
+        for cosines in self.cosines(ids, counts, lengths):
+            last = np.partition(cosines, -most)[-most]
+            near = np.flatnonzero(cosines >= max(last, 1e-6))
+            near = near[np.argsort(-cosines[near], kind="stable")][:most]
+            close = np.minimum(cosines[near], 1).astype(float)
+            votes = close / (1 + LEAST_DISTANCE - close)
+            scores.append(float((votes @ self.shares[near] + PRIOR_VOTES * self.rate) / (votes.sum() + PRIOR_VOTES)))
+            nearest.append(self.example_ids[near[:3]].tolist())
+        return scores, nearest
+
+
+def _example_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = WordIds()
     for part in small_slices(batches):
-        held = [list(counts(text).elements()) for text in part.column(1).to_pylist()]
+        ids, counts, lengths = words.counts(part.column(1).to_pylist())
         yield pa.RecordBatch.from_arrays(
-            [part.column(0), part.column(2), pa.array(held, pa.list_(pa.string()))], ["doc_id", "toxic", "terms"]
+            [part.column(0), part.column(2), lists(pa.array(ids), lengths), lists(pa.array(counts), lengths)],
+            ["doc_id", "share", "ids", "counts"],
         )
 
 
-def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple[BlockMaxIndex, list]:
+def _columns(held: pa.Table) -> Iterator[np.ndarray]:
+    """The table as plain arrays: ids, shares, all word ids, their counts, and the number of words per row."""
+    yield held["doc_id"].to_numpy()
+    yield held["share"].to_numpy()
+    for name, kind in (("ids", np.int64), ("counts", np.int32)):
+        yield np.concatenate([np.zeros(0, kind), *(part.flatten().to_numpy() for part in held[name].chunks)])
+    yield pa.compute.list_value_length(held["ids"]).to_numpy()
+
+
+def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examples:
     """Index at most about ``examples`` labelled documents.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic.  Rows without a
-    label or text teach nothing.  Terms must be many times more frequent among
-    toxic examples and pass a two-proportion z-test; rare words, which pass
-    such tests by chance, are left out.  Returns the index and the examples' ids.
+    label or text teach nothing.  Equal texts are one example with the share
+    of toxic labels among them, so a text with many copies weighs no more
+    than others.
     """
     chosen = bounded_sample(labels.select("doc_id", "toxic").where("toxic IS NOT NULL"), examples, "doc_id")
-    rows = (
+    held = (
         docs.select("doc_id", "text").where("text IS NOT NULL")
         .join(F.broadcast(chosen), "doc_id")  # a bounded number of ids and labels
-        .select("doc_id", "text", F.col("toxic").cast("long").alias("toxic"))
-        .persist()
+        .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.avg((F.col("toxic") == 1).cast("double")).alias("share"))
+        .select("doc_id", "text", "share")
+        .mapInArrow(_example_words, "doc_id long, share double, ids array<long>, counts array<int>")
     )
-    sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
-    ones = sizes.get(1, 0)
-    terms = _telling_terms(rows, ones, sum(sizes.values()) - ones)
-    held = rows.mapInArrow(partial(_example_terms, terms=terms), "doc_id long, toxic long, terms array<string>")
-    found = sorted((row["doc_id"], row["toxic"], row["terms"]) for row in held.collect())
-    rows.unpersist()
-    vectors = [Counter(held) for _, _, held in found]
-    index = BlockMaxIndex(vectors, [int(toxic == 1) for _, toxic, _ in found], Counter(term for v in vectors for term in v))
-    return index, [doc for doc, _, _ in found]
-
-
-class Scorer:
-    """Scores texts with a model and remembers what it searched for."""
-
-    def __init__(self, model: tuple[BlockMaxIndex, list]):
-        self.index, self.example_ids = model
-        self.stems, self.searched = Stems(self.index.idf), {}
-
-    def __call__(self, text: str | None) -> tuple[float, list]:
-        counts = tuple(sorted(self.stems.counts(text).items()))
-        if counts not in self.searched:
-            if len(self.searched) > CACHED_SEARCHES:
-                self.searched.clear()
-            score, voters = self.index.score(dict(counts))
-            self.searched[counts] = score, [self.example_ids[i] for i in voters]
-        return self.searched[counts]
-
-
-def _score(batches: Iterable[pa.RecordBatch], model: tuple[BlockMaxIndex, list]) -> Iterator[pa.RecordBatch]:
-    score = Scorer(model)
+    return Examples(*_columns(held.toArrow()))
+
+
+def _scored(texts: list[str | None], words: WordIds, model: Examples) -> tuple[list[float], list[list[int]]]:
+    scores, nearest = [], []
+    for begin in range(0, len(texts), BATCH):
+        more = model.score(*words.counts(texts[begin : begin + BATCH]))
+        scores += more[0]
+        nearest += more[1]
+    return scores, nearest
+
+
+def _score(batches: Iterable[pa.RecordBatch], model: Broadcast[Examples]) -> Iterator[pa.RecordBatch]:
+    words = WordIds()
     for part in small_slices(batches):
-        scores, evidence = zip(*map(score, part.column(1).to_pylist()), strict=True)
+        scores, nearest = _scored(part.column(1).to_pylist(), words, model.value)
         yield pa.RecordBatch.from_arrays(
-            [part.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
+            [part.column(0), pa.array(scores, pa.float64()), pa.array(nearest, pa.list_(pa.int64()))],
             ["doc_id", "score", "nearest"],
         )
 
 
-def score_toxicity(docs: DataFrame, model: tuple[BlockMaxIndex, list], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Examples, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Toxicity score of each whole text, 0 to 1, and the ids of its nearest examples.
 
     Returns doc_id, score and nearest, one row per input row.  Texts without
-    any indexed word, null and empty ones too, get the toxic share of the
-    examples that have none either.  Other columns are not read.
+    any word of the examples, null and empty ones too, get the toxic share of
+    all examples.  Other columns are not read.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select(id_col, text_col).mapInArrow(
-        partial(_score, model=model), "doc_id long, score double, nearest array<long>"
+        partial(_score, model=shared), "doc_id long, score double, nearest array<long>"
     )
 
 
-def _civil(batches: Iterable[pa.RecordBatch], model: tuple[BlockMaxIndex, list], text_at: int, limit: float) -> Iterator[pa.RecordBatch]:
-    score = Scorer(model)
+def _civil(batches: Iterable[pa.RecordBatch], model: Broadcast[Examples], text_at: int, limit: float) -> Iterator[pa.RecordBatch]:
+    words = WordIds()
     for part in small_slices(batches, text_at):
-        yield part.filter(pa.array([score(text)[0] < limit for text in part.column(text_at).to_pylist()]))
+        scores, _ = _scored(part.column(text_at).to_pylist(), words, model.value)
+        yield part.filter(pa.array([score < limit for score in scores], pa.bool_()))
 
 
-def drop_toxic(docs: DataFrame, model: tuple[BlockMaxIndex, list], text_col: str = "text", limit: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: Examples, text_col: str = "text", limit: float = 0.5) -> DataFrame:
     """The documents, all columns as they are, whose score is below ``limit``."""
-    return docs.mapInArrow(partial(_civil, model=model, text_at=docs.columns.index(text_col), limit=limit), docs.schema)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(partial(_civil, model=shared, text_at=docs.columns.index(text_col), limit=limit), docs.schema)
