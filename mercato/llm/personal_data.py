@@ -75,17 +75,16 @@ def _listed(kind: str, value: Column) -> Column:
 def _spans(text: Column, kind: str) -> Column:
     """Places and votes of all matches of a kind, in order.
 
-    A match is the first occurrence of its own text after the match before it,
-    because the pattern would have taken any earlier one.
+    The lengths of the matches and of the text between them add up to the places.
     """
     nothing = F.array().cast("array<struct<start:int,value:string>>")
 
-    def place(before: Column, value: Column) -> Column:
-        starts = F.array(F.position(value, text, before["at"]))
-        return F.element_at(F.transform(starts, lambda at: F.struct(
-            (at + F.char_length(value)).alias("at"),
-            F.concat(before["found"], F.array(F.struct((at - 1).alias("start"), value.alias("value")))).alias("found"),
-        )), 1)
+    def place(before: Column, piece: Column) -> Column:
+        start = before["at"] + piece["gap"]
+        return F.struct(
+            (start + F.char_length(piece["value"])).alias("at"),
+            F.concat(before["found"], F.array(F.struct(start.alias("start"), piece["value"].alias("value")))).alias("found"),
+        )
 
     def described(match: Column) -> Column:
         start, value = match["start"], match["value"]
@@ -99,7 +98,10 @@ def _spans(text: Column, kind: str) -> Column:
         )
 
     matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
-    placed = F.aggregate(matches, F.struct(F.lit(1).alias("at"), nothing.alias("found")), place, lambda last: last["found"])
+    gaps = F.split(text, PATTERNS[kind], -1)  # one more than matches: the last is the text after them
+    pieces = F.zip_with(gaps, matches, lambda gap, value: F.struct(F.char_length(gap).alias("gap"), value.alias("value")))
+    pieces = F.filter(pieces, lambda piece: piece["value"].isNotNull())
+    placed = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), nothing.alias("found")), place, lambda last: last["found"])
     found = F.transform(placed, described)
     # A span of a base kind that breaks the rules of its kind is none.
     return F.filter(found, lambda s: s["base"]) if kind in BASE else found
