@@ -2,8 +2,8 @@
 
 Patterns propose spans.  Four kinds are certain by their own rules; others
 (national phone numbers, bare account numbers) depend on the votes of three
-labelers: the span's form, lists of known prefixes and endings, and the
-words before it.  Nobody labels spans by hand: expectation-maximisation over
+labelers: the span's form and checksum, lists of area codes, issuers and
+other known prefixes and endings, and the words before it.  Nobody labels spans by hand: expectation-maximisation over
 the counts of all vote patterns in the corpus estimates how reliable each
 labeler is, and these weighted votes train the final classifier, which also
 knows the span's shape.  Everything is built from column expressions.
@@ -39,18 +39,53 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 KNOWN_ENDINGS = r"\.(?:com|org|net|edu|gov|info|io|eu|de|fr|es|it|uk|us|nl|ch|at|be|pt|br|mx)$"
 RESERVED_NETWORKS = r"^(?:0|10|127|255|192\.168|169\.254)\."
 CARD_PREFIXES = r"^(?:3[0-9]|4|5[1-5]|2[2-7]|6)"
+# Area codes in use in North America, whose national numbers have this form.
+AREA_CODES = """
+201-210 212-220 223-229 231 234-236 239 240 242 246 248-254 256 257 260 262-264 267-270 272 274 276 279 281 284 289
+301-310 312-321 323 325-327 329-332 334 336 337 339-341 343 345-347 350-354 357 360 361 363-365 367-369 380 382 385 386
+401-410 412-419 423-425 428 430-432 434 435 437 438 440-443 445 447 448 450 458 460 463 464 468-470 472-475 478-480 484
+501-510 512-520 530 531 534 539-541 548 551 557 559 561-564 567 570-575 579-582 584-587
+601-610 612-620 623 624 626 628-631 636 639-641 645-647 649-651 656-662 664 667 669-672 678-684 686 689
+701-709 712-721 724-728 730-732 734 737 740 742 743 747 753 754 757 758 760 762 763 765 767 769-775 778-782 784-787
+801-810 812-820 825 826 828-832 835 837-840 843 845 847-850 854 856-865 867-870 872 873 876 878 879
+901-910 912-920 924 925 928-931 934 936-943 945 947-949 951 952 954 956 959 970-973 975 978-980 983-986 989
+"""
+UNUSED_AREAS = r"^\(?(?:[01]|[2-9]11|[2-9]9|37|96)"
+LOCAL_FORM = r"^(?:\([0-9]{3}\)\x20|[0-9]{3}([\x20.-]))(?!.11)[2-9][0-9]{2}(?:\1|-)[0-9]{4}$"
+NO_EXCHANGE = r"^\(?[0-9]{3}\)?[\x20.-](?:[01]|.11)"
+REPEATED_DIGIT = r"([0-9])(?:[^0-9]?\1){5}"
+# Numbers of card issuers by length, and bank routing numbers.
+ISSUERS = r"^(?:4[0-9]{12}(?:[0-9]{3}){0,2}|(?:5[1-5]|2[2-7]|6[05])[0-9]{14}|3[47][0-9]{13}|(?:0[1-9]|1[0-2]|2[1-9]|3[0-2]|6[1-9]|7[0-2]|80)[0-9]{7})$"
+BOOKS_AND_DATES = r"^(?:97[89][0-9]{10}|(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])(?:[0-9]{4}|[0-9]{6})?)$"
 PERSONAL_CUES = r"(?i)(?:mail|contact|phone|tel|call|mobil|fax|card|account|konto|cuenta|compte|iban|name|address|adresse)[^\n]{0,12}$"
 TECHNICAL_CUES = r"(?i)(?:version|build|order|ticket|issue|isbn|serial|release|page|rfc)[^\n]{0,12}$"
 
 _SPAN = "struct<nth:int,kind:string,start:int,end:int,base:boolean,form:int,list:int,context:int,shape:string>"
 
 
+def _area_codes() -> list[str]:
+    spans = [(part.split("-")[0], part.split("-")[-1]) for part in AREA_CODES.split()]
+    return [str(code) for first, last in spans for code in range(int(first), int(last) + 1)]
+
+
 def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, YES).when(no, NO).otherwise(ABSTAIN)
 
 
 def _form(kind: str, value: Column) -> Column:
-    """Whether the value meets the rules of its kind."""
+    """Vote of the value's own form: the rules of its kind, checksums and repeated digits."""
+    if kind == "local_phone":
+        odd = value.rlike(NO_EXCHANGE) | value.rlike(REPEATED_DIGIT)
+        return _vote(~odd & value.rlike(LOCAL_FORM), odd)
+    if kind == "account":
+        repeated, checked = value.rlike(REPEATED_DIGIT), F.call_function("luhn_check", value)
+        return _vote(~repeated & checked, repeated | (F.char_length(value) >= 12))  # shorter ones often have no check digit
+    valid = _valid(kind, value)
+    return _vote(valid, ~valid)
+
+
+def _valid(kind: str, value: Column) -> Column:
+    """Whether the value meets the rules of a kind that is certain by them."""
     digits = F.char_length(F.regexp_replace(value, "[^0-9]", ""))
     if kind == "ip":
         return value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")
@@ -58,7 +93,7 @@ def _form(kind: str, value: Column) -> Column:
         return digits.between(9, 15)
     if kind == "card":
         return digits.between(12, 19) & F.call_function("luhn_check", F.regexp_replace(value, r"[\x20-]", ""))
-    return F.lit(kind != "account")  # any number could be one, so its form speaks against it
+    return F.lit(True)
 
 
 def _listed(kind: str, value: Column) -> Column:
@@ -69,6 +104,10 @@ def _listed(kind: str, value: Column) -> Column:
         return _vote(F.lit(False), value.rlike(RESERVED_NETWORKS))
     if kind == "card":
         return _vote(value.rlike(CARD_PREFIXES), ~value.rlike(CARD_PREFIXES))
+    if kind == "local_phone":
+        return _vote(F.regexp_extract(value, "[0-9]{3}", 0).isin(_area_codes()), value.rlike(UNUSED_AREAS))
+    if kind == "account":
+        return _vote(value.rlike(ISSUERS) & ~value.rlike(BOOKS_AND_DATES), value.rlike(BOOKS_AND_DATES))
     return F.lit(ABSTAIN)
 
 
@@ -93,7 +132,7 @@ def _spans(text: Column, kind: str) -> Column:
         shape = F.concat_ws(":", F.lit(kind), F.least(length, F.lit(40)).cast("string"), value.rlike(r"[\x20()-]").cast("string"))
         return F.struct(
             F.lit(KINDS.index(kind)).alias("nth"), F.lit(kind).alias("kind"), start.alias("start"), (start + length).alias("end"),
-            (F.lit(kind in BASE) & form).alias("base"), _vote(form, ~form).alias("form"), _listed(kind, value).alias("list"),
+            (F.lit(kind in BASE) & (form == YES)).alias("base"), form.alias("form"), _listed(kind, value).alias("list"),
             _vote(before.rlike(PERSONAL_CUES), before.rlike(TECHNICAL_CUES)).alias("context"), shape.alias("shape"),
         )
 
