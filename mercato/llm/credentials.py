@@ -32,9 +32,9 @@ CERTAIN = (
 # Weak kinds: pattern and the role of the part in a login.
 WEAK = (
     ("key", r"""(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[0-9a-z+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])""", "secret"),
-    ("pass", r"""(?ai:\b(?:pass|pwd|pin|key)["'\x20]{0,2}[:=]\x20?["']?[^\s"',;]{4,64})""", "secret"),
-    ("user", r"""(?ai:\b(?:user|username|login|client_id|account)["'\x20]{0,2}[:=]\x20?["']?[A-Za-z0-9_.@-]{2,64})""", "identity"),
-    ("endpoint", r"""(?ai:\b(?:https?|ftp|ssh|postgres|mysql|mongodb|redis)://[^\s"'<>]{4,200})""", "endpoint"),
+    ("pass", r"""(?ai:\b(?:pass|pwd|pin|key)["'\x20]{0,2}[:=]\x20?["']?[^\s"',;]{4,})""", "secret"),
+    ("user", r"""(?ai:\b(?:user|username|login|client_id|account)["'\x20]{0,2}[:=]\x20?["']?[A-Za-z0-9_.@-]{2,})""", "identity"),
+    ("endpoint", r"""(?ai:\b(?:https?|ftp|ssh|postgres|mysql|mongodb|redis)://[^\s"'<>]{4,})""", "endpoint"),
 )
 ROLES = {"assign": "secret", "access": "identity", "hex": "secret"} | {kind: role for kind, _, role in WEAK}
 ORDER = {kind: i for i, kind in enumerate(ROLES)}
