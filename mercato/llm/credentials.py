@@ -4,9 +4,9 @@ Three patterns report by themselves: assigned secrets, cloud access
 identifiers and long hexadecimal keys.  Weaker parts (short secrets, bare
 key-like strings, user names, endpoints) mean little alone.  All parts of a
 document are laid out by position and joined with those within one scope, a
-stretch of text of fixed length: a weak secret is reported when an
-identifier or an endpoint lies in its scope, and a weak identifier or
-endpoint when a secret does.
+gap of fixed length between the end of one part and the start of the next: a
+weak secret is reported when an identifier or an endpoint lies in its scope,
+and a weak identifier or endpoint when a secret does.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.arrow import small_slices
@@ -64,7 +64,7 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns doc_id and spans, an array of (start, kind order, kind, end,
     certain, near) sorted by position; near lists the roles that lie within
-    ``scope`` code points and so support the span.  One row per input row;
+    ``scope`` code points of its ends and so support the span.  One row per input row;
     null and empty texts have no spans.  Other columns are not read.
     """
     kind = docs.schema[id_col].dataType.simpleString()
@@ -74,15 +74,25 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .withColumn("row", F.monotonically_increasing_id()),
         "credential-parts",
     )
-    # A range frame joins each part with all that start within its scope.
-    within = Window.partitionBy("row").orderBy("start").rangeBetween(-scope, scope)
+    # Of the parts that start before a part, the one that ends last is nearest; of those after it, the one that starts first.
+    before, after = (
+        Window.partitionBy("row").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        for order in (F.asc("start"), F.desc("start"))
+    )
+
+    def within(name: str) -> Column:
+        last_end = F.max(F.when(F.col("role") == name, F.col("end"))).over(before)
+        next_start = F.min(F.when(F.col("role") == name, F.col("start"))).over(after)
+        return (last_end >= F.col("start") - scope) | (next_start <= F.col("end") + scope)
+
+    near = F.array_compact(F.array(*[F.when(within(name), F.lit(name)) for name in sorted(set(ROLES.values()))]))
     role = F.element_at(F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair]), F.col("kind"))
     order = F.element_at(F.create_map(*[F.lit(x) for pair in ORDER.items() for x in pair]), F.col("kind"))
     certain = F.col("kind").isin([kind for kind, *_ in CERTAIN])
     linked = (
         rows.select("row", F.inline("parts"))
         .withColumn("role", role)
-        .withColumn("near", F.array_sort(F.collect_set("role").over(within)))
+        .withColumn("near", near)
         .where(certain | (F.array_contains("near", "secret") & (F.size("near") > 1)))
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct("start", order.alias("nth"), "kind", "end", certain.alias("certain"), "near"))).alias("spans"))
