@@ -31,6 +31,9 @@ QUADRATIC_COST = 1 / 2_048
 END_ID = 0
 CACHED_WORDS = 300_000
 
+# Stands for one id of its own, the first one after the ranks, wherever a text holds it.
+ADDED_TOKEN = "<|endoftext|>"
+
 # The public split pattern of this family of byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -55,6 +58,7 @@ class WordEncoder(dict):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.added = np.array([len(ranks)], "<u4").tobytes()
         self._encode, self._encode_letters = encoding.encode_ordinary, encoding._encode_single_piece
 
     def __missing__(self, word: str) -> bytes:
@@ -63,6 +67,8 @@ class WordEncoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        if ADDED_TOKEN in text:
+            return self.added.join(map(self.ids, text.split(ADDED_TOKEN)))
         if len(self) > CACHED_WORDS:
             self.clear()
         if self.other_space(text):
