@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm import (
     credentials,
+    distance_index,
     exact_dedup,
     jaccard_join,
     language_id,
@@ -17,7 +18,9 @@ from mercato.llm import (
     personal_data,
     piece_bpe,
     repeats,
+    term_pipeline,
     toxicity,
+    whitening,
 )
 
 
@@ -122,3 +125,18 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, searched among all rows."""
     return permutation_index.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the 32 leading axes of variance, scaled to variance 1."""
+    return whitening.whiten(table(spark, sf_dir, "embeddings"))
+
+
+def largest_embedding_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others, exactly."""
+    return distance_index.largest_products(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return term_pipeline.best_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
