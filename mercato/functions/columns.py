@@ -18,7 +18,9 @@ _BREAK_CLASS = "".join("\\" + ch for ch in WORD_BREAK_CHARS)
 # followed by this mark and a space, initcap runs, and the marks are removed.
 # The mark is a control character that does not occur in names.
 _MARK = "\u0001"
-_OTHER_BREAKS = rf"([{_BREAK_CLASS}\t\n\r\f\u000B])"
+# White space besides the plain space: ASCII controls, next line, and Unicode's separators.
+_OTHER_SPACE = r"\t\n\r\f\x{B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_OTHER_BREAKS = rf"([{_BREAK_CLASS}{_OTHER_SPACE}])"
 
 
 def title_case(col: Column | str) -> Column:
@@ -54,19 +56,9 @@ def utc_date(ts: Column | str) -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def month_start(d: Column | str) -> Column:
-    """First day of the month of a date, as a date."""
-    return F.trunc(F.col(d) if isinstance(d, str) else d, "MM")
-
-
 def yyyymmdd(d: Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("long")
 
 
 def yyyymm(d: Column) -> Column:
     return (F.year(d) * 100 + F.month(d)).cast("long")
-
-
-def count_where(predicate: Column) -> Column:
-    """Rows where the predicate is true; NULL does not count."""
-    return F.count_if(predicate)

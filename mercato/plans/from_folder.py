@@ -34,7 +34,6 @@ def _model(name: str):
 
 
 dim_date = _model("dim_date")
-dim_state = _model("dim_state")
 dim_customer = _model("dim_customer")
 dim_seller = _model("dim_seller")
 dim_product = _model("dim_product")

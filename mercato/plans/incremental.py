@@ -169,9 +169,6 @@ class IncrementalOrderFacts:
         return self.spark.createDataFrame([], schema)
 
 
-LATEST_REVIEW_COLUMNS = ["order_id", "creation_date", "answer_ts", "review_id", "score"]
-
-
 class LatestReviewScores:
     """The latest review score per order, merged batch by batch.
 

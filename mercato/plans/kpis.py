@@ -13,20 +13,6 @@ from mercato.operators.lookup import join_bounded
 from mercato.operators.snapshots import cumulative_snapshots, running_max, running_sum
 from mercato.plans.rollups import last_snapshot
 
-KPI_CUSTOMER_COLUMNS = [
-    "snapshot_date",
-    "customer_unique_id",
-    "recency_days",
-    "frequency",
-    "monetary_value",
-    "avg_order_value",
-    "items_per_order",
-    "pct_delayed",
-    "avg_installments",
-    "uses_installments",
-    "freight_ratio",
-]
-
 
 def largest_installments(payments: DataFrame) -> DataFrame:
     """Per order, the largest number of installments of its payments."""
@@ -94,34 +80,41 @@ def kpi_customer(fact_orders: DataFrame, payments: DataFrame, calendar: DataFram
     )
 
 
-def kpi_daily(dim_date: DataFrame, fact_orders: DataFrame, fact_reviews: DataFrame) -> DataFrame:
-    """Orders, revenue, order value, delivery time, lateness and review score per purchase day.
+def daily_sums(fact_orders: DataFrame, fact_reviews: DataFrame, parts: tuple[str, ...] = ()) -> DataFrame:
+    """Additive sums per purchase day, and per ``parts`` if given.
 
-    Orders are aggregated per day first (partial aggregation absorbs peak
-    days), then the result is joined to the calendar, which is bounded by the
-    time span, so days without orders keep a row.
+    Partial aggregation absorbs peak days before the shuffle.
     """
     scored = fact_orders.join(fact_reviews, "order_id", "left")
-    daily = scored.groupBy(utc_date("purchase_ts").alias("date")).agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("total_order_value").alias("total_revenue"),
-        F.avg("total_order_value").alias("avg_order_value"),
-        F.sum("delivery_time").alias("_delivery_days"),
-        F.count_if(F.col("delivery_time") > 0).alias("_delivered"),
-        F.count_if(F.col("delay") > 0).alias("_late"),
-        F.sum("score").alias("_score"),
-        F.count("score").alias("_scored"),
+    return scored.groupBy(*parts, utc_date("purchase_ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total_order_value").alias("revenue"),
+        F.count("total_order_value").alias("valued"),
+        F.sum("delivery_time").alias("delivery_days"),
+        F.count_if(F.col("delivery_time") > 0).alias("delivered"),
+        F.count_if(F.col("delay") > 0).alias("late"),
+        F.sum("score").alias("score_sum"),
+        F.count("score").alias("scored"),
     )
-    days = join_bounded(dim_date.select("date"), daily, "date", "left")
-    total = F.coalesce("total_orders", F.lit(0)).cast("long")
+
+
+def kpi_daily(dim_date: DataFrame, fact_orders: DataFrame, fact_reviews: DataFrame) -> DataFrame:
+    """Orders, revenue, order value, delivery time, lateness and review score per purchase day."""
+    return daily_kpis(dim_date, daily_sums(fact_orders, fact_reviews))
+
+
+def daily_kpis(dim_date: DataFrame, sums: DataFrame) -> DataFrame:
+    """The daily KPIs from sums per day, joined to the calendar so that days without orders keep a row."""
+    days = join_bounded(dim_date.select("date"), sums, "date", "left")
+    total = F.coalesce("orders", F.lit(0)).cast("long")
     return days.select(
         "date",
         total.alias("total_orders"),
-        "total_revenue",
-        "avg_order_value",
-        safe_divide(F.col("_delivery_days"), F.col("_delivered")).alias("avg_delivery_time"),
-        safe_divide(F.col("_late"), total).alias("pct_delayed"),
-        safe_divide(F.col("_score"), F.col("_scored")).alias("avg_review_score"),
+        F.col("revenue").alias("total_revenue"),
+        safe_divide(F.col("revenue"), F.col("valued")).alias("avg_order_value"),
+        safe_divide(F.col("delivery_days"), F.col("delivered")).alias("avg_delivery_time"),
+        safe_divide(F.col("late"), total).alias("pct_delayed"),
+        safe_divide(F.col("score_sum"), F.col("scored")).alias("avg_review_score"),
     )
 
 

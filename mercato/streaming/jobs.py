@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import safe_divide, utc_date, whole_days
+from mercato.functions.columns import utc_date, whole_days
 from mercato.plans import core
+from mercato.plans.kpis import daily_kpis
 from mercato.sources import contracts as C
 from mercato.sources.cleaning import clean_order_items, stage
 from mercato.sources.validation import ContractViolation, violation_report
@@ -200,18 +201,7 @@ def daily_kpis_from_sums(spark: SparkSession, table_dir: str) -> DataFrame:
     """Daily KPIs, gap days included, from the running sums of ``stream_daily_order_sums``."""
     sums = latest_per_key(spark, table_dir, "date")
     bounds = sums.agg(F.min("first_activity").alias("lo"), F.max("last_activity").alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    joined = days.join(F.broadcast(sums), "date", "left")
-    total = F.coalesce("orders", F.lit(0)).cast("long")
-    return joined.select(
-        "date",
-        total.alias("total_orders"),
-        "revenue",
-        safe_divide(F.col("revenue"), F.col("valued")).alias("avg_order_value"),
-        safe_divide(F.col("delivery_days"), F.col("delivered")).alias("avg_delivery_time"),
-        safe_divide(F.col("late"), total).alias("pct_delayed"),
-        safe_divide(F.col("score_sum"), F.col("scored")).alias("avg_review_score"),
-    ).withColumnRenamed("revenue", "total_revenue")
+    return daily_kpis(core.calendar(bounds), sums)
 
 
 # Reference SQL (DuckDB): per-seller units and item revenue over all items.
