@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import insights
+from mercato.plans import audits, cohorts, delivery, insights
 from mercato.plans.warehouse import Marketplace
 from mercato.session import use_utc
 from mercato.sources import cleaning
@@ -34,6 +34,7 @@ def _model(name: str):
 
 
 dim_date = _model("dim_date")
+dim_state = _model("dim_state")
 dim_customer = _model("dim_customer")
 dim_seller = _model("dim_seller")
 dim_product = _model("dim_product")
@@ -176,3 +177,35 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
     use_utc(spark)
     return source_report(RawFolder(spark, source_dir))
+
+
+def reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and keys of each link between the sources that point to nothing."""
+    return audits.reference_audit(RawFolder(spark, source_dir))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was paid for each order against what it cost, to the cent."""
+    use_utc(spark)
+    return audits.payment_reconciliation(RawFolder(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-purchase-month cohort that orders again N months later."""
+    staged = open_marketplace(spark, source_dir).staged
+    return cohorts.customer_cohort_retention(staged.orders, staged.customers)
+
+
+def seller_delivery_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each seller's monthly orders that reach the carrier by the shipping limit."""
+    return delivery.seller_delivery_sla(open_marketplace(spark, source_dir).staged)
+
+
+def shipping_distance_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery time, lateness and freight per 100 km between seller and customer."""
+    return delivery.shipping_distance_impact(open_marketplace(spark, source_dir).staged)
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of a late arrival for each order placed since mid-2023, learned from those before."""
+    return delivery.late_delivery_risk(open_marketplace(spark, source_dir).staged)

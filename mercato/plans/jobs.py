@@ -31,6 +31,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.plans.views import publish_views
 from mercato.plans.warehouse import LAYERS, MODELS, TABLE, VIEW, Marketplace, ModelSpec
 from mercato.session import fresh_dir, use_utc
 from mercato.sources import cleaning, sinks
@@ -38,8 +39,7 @@ from mercato.sources.contracts import CONTRACTS, RAW_TABLES, Contract
 from mercato.sources.raw import RawFolder
 from mercato.sources.validation import (
     ContractViolation,
-    raise_on_violations,
-    source_report,
+    check_sources,
 )
 
 # Bumped whenever a model's definition changes, so stored objects built by an
@@ -182,7 +182,7 @@ def _ingest(
     ]
     if todo:
         # One action checks every source before anything is replaced.
-        raise_on_violations(source_report(dict(raw)).collect())
+        check_sources(raw)
     staged = cleaning.stage_sources(raw)
     for c in todo:
         wh.replace(STAGED, c.staged_table, staged.table(c.staged_table), fingerprint)
@@ -230,6 +230,7 @@ def build_warehouse(
     *,
     layers: Sequence[str] = LAYERS,
     resume: bool = False,
+    namespace: str = "",
 ) -> DataFrame:
     """Rebuild the named layers in dependency order.
 
@@ -237,8 +238,9 @@ def build_warehouse(
     some layers reads the staged tables and the other layers as stored, and
     changes nothing outside the layers it names.
     Tables are stored under the warehouse folder and registered as
-    ``<layer>.<model>``; views are published as temporary views named after
-    the model.  With ``resume``, objects that are complete and built from
+    ``<layer>.<model>``, and so are the views, for all sessions of the catalog.
+    ``namespace`` goes before the layer's name and keeps several warehouses of
+    one catalog apart.  With ``resume``, objects that are complete and built from
     the current inputs are kept.  Returns one row per rebuilt model:
     ``layer, object_name, kind, row_count``.
     """
@@ -246,7 +248,7 @@ def build_warehouse(
     layers = [layer for layer in LAYERS if layer in set(layers)]
     if not layers:
         raise ValueError("name at least one of the layers core, rollup, kpi, bi")
-    wh = Warehouse(spark, warehouse_dir)
+    wh = Warehouse(spark, warehouse_dir, namespace)
     ingest = layers == list(LAYERS)
 
     lower_specs = _needed_lower(layers)
@@ -279,13 +281,8 @@ def build_warehouse(
         stored[spec.name] = wh.read(spec.layer, spec.name)
         report.append((spec.layer, spec.name, TABLE, rows))
 
-    views = Marketplace(spark, staged, lower=stored)
-    for spec in MODELS:
-        if spec.layer not in layers or spec.kind != VIEW:
-            continue
-        df = views.model(spec.name)
-        df.createOrReplaceTempView(spec.name)
-        report.append((spec.layer, spec.name, VIEW, df.count()))
+    for layer, name in publish_views(spark, wh.root, namespace, layers):
+        report.append((layer, name, VIEW, spark.table(f"{wh.database(layer)}.{name}").count()))
     return _report(spark, report)
 
 
@@ -294,6 +291,22 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_warehouse(spark, RawFolder(spark, source_dir), fresh_dir(spark, "warehouse"))
 
 
+def publish_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a warehouse from ``source_dir``, publish its views and read them back from another session.
+
+    Returns one row per view: ``layer, view_name, row_count, header``.
+    """
+    root = fresh_dir(spark, "warehouse")
+    build_warehouse(spark, RawFolder(spark, source_dir), root)
+    reader = spark.newSession()
+    use_utc(reader)
+    report = []
+    for layer, name in publish_views(spark, root):
+        view = reader.table(f"{layer}.{name}")
+        report.append((layer, name, view.count(), ",".join(view.columns)))
+    return spark.createDataFrame(report, "layer string, view_name string, row_count bigint, header string")
+
+
 def refresh_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the core, rollup, kpi and bi layers (all four by default) in a new warehouse folder."""
     return build_warehouse(
@@ -343,7 +356,7 @@ def load_staged_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the raw sources and load them as typed tables of the ``staged`` namespace."""
     use_utc(spark)
     raw = RawFolder(spark, source_dir)
-    raise_on_violations(source_report(dict(raw)).collect())
+    check_sources(raw)
     return load_staged(spark, cleaning.stage_sources(raw), fresh_dir(spark, "warehouse"))
 
 

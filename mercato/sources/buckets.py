@@ -82,11 +82,12 @@ class BucketedTables:
     def _buckets_in(rows: DataFrame) -> list[int]:
         return [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]  # at most the number of buckets
 
-    def _put(self, name: str, rows: DataFrame, bucket: Column) -> tuple[str, list[int]]:
+    def _put(self, name: str, rows: DataFrame, bucket: Column | None) -> tuple[str, list[int]]:
         part = f"{self._number:08d}-{uuid.uuid4().hex}"
         path = f"{self.root}/{name}/{part}"
         # Spark joins small buckets and splits large ones between tasks.
-        rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        dealt = rows.withColumn(BUCKET, F.lit(0)) if bucket is None else rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+        dealt.write.partitionBy(BUCKET).parquet(path)
         self._tables.setdefault(name, {"parts": {}, "schema": json.loads(rows.schema.json())})
         return part, self._buckets_in(self.spark.read.schema(f"{BUCKET} int").parquet(path))
 
@@ -96,10 +97,12 @@ class BucketedTables:
 
     def replace(self, name: str, rows: DataFrame, bucket: Column | None = None, touched: Iterable[int] | None = None) -> DataFrame:
         """Put rows in place of all rows, or of all rows of the touched buckets."""
-        part, written = self._put(name, rows, F.lit(0) if bucket is None else bucket)
+        if touched is None:
+            self._tables.pop(name, None)
+        part, written = self._put(name, rows, bucket)
         parts = self._tables[name]["parts"]
-        for b in list(parts) if touched is None else map(str, touched):
-            parts.pop(b, None)
+        for b in touched or ():
+            parts.pop(str(b), None)
         parts.update({str(b): [part] for b in written})
         return self.read(name)
 

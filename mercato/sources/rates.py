@@ -7,12 +7,20 @@ kept; the jobs use the one updated last.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 USD = "USD"
 
 
+def read_rate_json(spark: SparkSession, path: str) -> DataFrame:
+    """Rate documents saved as JSON, whose ``rates`` is an object from currency code to rate."""
+    schema = "base_code string, time_last_update_unix long, rates map<string,double>"
+    documents = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    entries = F.transform(F.map_entries("rates"), lambda e: F.struct(e["key"].alias("code"), e["value"].alias("rate")))
+    return documents.withColumn("rates", entries)
+
+
 def latest_document(documents: DataFrame) -> DataFrame:
     """The document with the greatest ``time_last_update_unix``, as one row."""
     latest = F.max_by(F.struct("base_code", "rates"), "time_last_update_unix")

@@ -14,6 +14,7 @@ Two forms are offered:
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,9 @@ from mercato.sources import rates as rate_docs
 from mercato.sources.contracts import (
     BIGINT,
     BOOLEAN,
+    CONTRACTS,
     DOUBLE,
+    RATE_DOCUMENTS,
     STRING,
     TIMESTAMP,
     TIMESTAMP_PATTERN,
@@ -182,7 +185,7 @@ def violation_report(df: DataFrame, contract: Contract) -> DataFrame:
 
 
 def rate_document_report(documents: DataFrame, currency: str = rate_docs.USD) -> DataFrame:
-    """Checks of the rate document: ``rates`` exists, has a rate for ``currency`` and no code twice."""
+    """Checks of the rate document: ``rates`` exists and has a rate for ``currency``."""
     spark = documents.sparkSession
     table = "rate_documents"
     if "rates" not in documents.columns:
@@ -190,10 +193,7 @@ def rate_document_report(documents: DataFrame, currency: str = rate_docs.USD) ->
             [(table, "rates", CHECK_MISSING, 1), (table, "rates", CHECK_CAST, 0)], REPORT_SCHEMA
         )
     doc = rate_docs.latest_document(documents)
-    codes = F.filter(F.transform("rates", lambda e: e["code"]), lambda c: c.isNotNull())
-    has_code = F.exists("rates", lambda e: (e["code"] == currency) & e["rate"].isNotNull()) & (
-        F.size(F.array_distinct(codes)) == F.size(codes)
-    )
+    has_code = F.exists("rates", lambda e: (e["code"] == currency) & e["rate"].isNotNull())
     cast_row = doc.select(
         F.lit(table).alias("table_name"),
         F.lit("rates").alias("column_name"),
@@ -214,10 +214,17 @@ def raise_on_violations(report_rows: list) -> None:
         raise ContractViolation(f"source contract breached: {detail}")
 
 
-def source_report(raw: dict, contracts=None) -> DataFrame:
-    """Violation report of every raw source and the rate document, as one DataFrame."""
-    from mercato.sources.contracts import CONTRACTS, RATE_DOCUMENTS
+def check_sources(raw: Mapping[str, DataFrame]) -> None:
+    """Fail on any breach of a source contract, a missing rate or a currency that is listed twice."""
+    raise_on_violations(source_report(raw).collect())
+    codes = rate_docs.latest_document(raw[RATE_DOCUMENTS]).select(F.explode("rates.code").alias("code")).where("code IS NOT NULL")
+    twice = codes.groupBy("code").count().where("count > 1").count()
+    if twice:
+        raise ContractViolation(f"source contract breached: {RATE_DOCUMENTS}.rates currencies listed more than once: {twice}")
+
 
+def source_report(raw: Mapping[str, DataFrame], contracts: Sequence[Contract] | None = None) -> DataFrame:
+    """Violation report of every raw source and the rate document, as one DataFrame."""
     reports = [violation_report(raw[c.raw_table], c) for c in (contracts or CONTRACTS)]
     reports.append(rate_document_report(raw[RATE_DOCUMENTS]))
     out = reports[0]
@@ -251,8 +258,6 @@ def _duck_null(column: str, dtype: str) -> str:
 
 def _validation_sql() -> str:
     """Reference SQL (DuckDB) for the violation report, generated from the contracts."""
-    from mercato.sources.contracts import CONTRACTS
-
     parts = []
     for contract in CONTRACTS:
         for col in contract.columns:

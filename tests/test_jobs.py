@@ -59,7 +59,7 @@ def test_second_run_changes_nothing(spark, sf001, refreshed):
 
 
 def test_views_are_published_and_tables_registered(spark, refreshed):
-    assert spark.table("bi_seller_kpi").count() > 0
+    assert spark.table("bi.bi_seller_kpi").count() > 0
     assert spark.table("core.fact_orders").count() > 0
 
 
