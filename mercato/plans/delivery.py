@@ -53,10 +53,10 @@ GROUP BY 1, 2
 
 
 def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
-    """Distance of two points, in degrees, on a sphere of the Earth's mean radius."""
+    """Distance of two points, in degrees, on a sphere of the Earth's mean radius; null if a coordinate is."""
     half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
     chord = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lng_a, lng_b)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
 
 
 def shipping_distance_impact(staged: Staged) -> DataFrame:
