@@ -77,10 +77,21 @@ def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, all columns as they are, with one row of each group of equal texts."""
-    winners = copies(docs, id_col, text_col).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha256")
-    ).distinct()
-    marked = docs.withColumn("_sha256", F.sha2(normalised(F.col(text_col)), 256))
-    same = marked["_sha256"].eqNullSafe(winners["_kept_sha256"]) & marked[id_col].eqNullSafe(winners["_kept_id"])
-    return marked.join(winners, same, "left_semi").dropDuplicates(["_sha256"]).drop("_sha256")
+    """The documents, all columns as they are, with one row of each group of equal texts.
+
+    Which rows stay is decided on ids and digests alone; texts are moved at
+    most once.  Of rows that repeat both the id and the text, one stays.
+    """
+    kept = copies(docs, id_col, text_col).where("kept").groupBy("doc_id", "text_sha256").agg(F.count("*").alias("rows"))
+    kept = stored(kept, "kept-texts")
+
+    def staying(rows: DataFrame, winners: DataFrame) -> DataFrame:
+        digest = F.sha2(normalised(rows[text_col]), 256)
+        return rows.join(winners, rows[id_col].eqNullSafe(winners["doc_id"]) & (digest == winners["text_sha256"]), "left_semi")
+
+    single = staying(docs, kept.where("rows = 1"))
+    repeated = kept.where("rows > 1")
+    if repeated.isEmpty():
+        return single
+    free = next(name for name in (f"digest_{i}" for i in range(len(docs.columns) + 1)) if name not in docs.columns)
+    return single.unionByName(staying(docs, repeated).withColumn(free, F.sha2(normalised(F.col(text_col)), 256)).dropDuplicates([free]).drop(free))

@@ -25,7 +25,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.arrow import small_slices
@@ -38,7 +38,8 @@ BAND_RATIO = 1.3
 CENTRE_ROUNDS = 4
 BLOCK = 1_024
 
-_SETS = "doc_id long, n_shingles long, set_id binary, home boolean, band int, classes array<long>, counts binary"
+_SETS = "doc_id long, n_shingles long, set_id binary"
+_MEMBERS = "node long, band int, region long"
 
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
@@ -67,12 +68,20 @@ def _per_class(values: np.ndarray, of_class: np.ndarray, classes: int) -> tuple[
     return counts, sums[ends] - sums[ends - counts]
 
 
-def _regions(own: np.ndarray, band: int, begins: np.ndarray, percent: int) -> tuple[np.ndarray, bytes] | None:
-    """Names of the regions of a set in a band, and its class counts."""
-    top = int(begins[band + 1]) - 1
+def _own_bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
+    """The band of a set's size, then those of larger sets that can link with it, each with its largest size."""
+    begins = _bands(100 * size // percent)
+    band = int(np.searchsorted(begins, size, "right")) - 1
+    while begins[band] <= 100 * size // percent:
+        yield band, int(begins[band + 1]) - 1
+        band += 1
+
+
+def _regions(own: np.ndarray, band: int, top: int, percent: int) -> np.ndarray:
+    """Names of the regions of a set in a band."""
     most = 2 * top * (100 - percent) // (100 + percent)  # shingles in which linked sets can differ
     if not most:
-        return None
+        return own[:0]
     spare = most // 8
     classes = most + 1 + spare
     counts, sums = _per_class(mixed(own), (own % np.uint64(classes)).astype(np.int64), classes)
@@ -80,33 +89,49 @@ def _regions(own: np.ndarray, band: int, begins: np.ndarray, percent: int) -> tu
     # holds shingles, or both sets have more than ``spare`` empty classes.
     chosen = np.arange(classes) if int((counts == 0).sum()) > spare else np.flatnonzero(counts)
     place = mixed(np.uint64(band << 32) + chosen.astype(np.uint64))
+    return pair(sums[chosen] + counts[chosen].astype(np.uint64), place)
+
+
+def _spread(own: np.ndarray, top: int) -> bytes:
+    """How many shingles of each of a band's coarse classes a set has, clipped to a byte."""
     coarse = max(64, top // 6)
-    spread = np.bincount((mixed(own) % np.uint64(coarse)).astype(np.int64), minlength=coarse)
-    return pair(sums[chosen] + counts[chosen].astype(np.uint64), place), np.minimum(spread, 255).astype(np.uint8).tobytes()
+    counts = np.bincount((mixed(own) % np.uint64(coarse)).astype(np.int64), minlength=coarse)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def _sets(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    names = [field.split()[0] for field in _SETS.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.bool_(), pa.int32(), pa.list_(pa.int64()), pa.binary()]
+def _sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for part in small_slices(batches):
-        rows = []
+        sets = list(shingle_sets(part.column(1).to_pylist(), words))
+        digests = [hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None for own in sets]
+        sizes = pa.array([len(own) for own in sets], pa.int64())
+        yield pa.RecordBatch.from_arrays([part.column(0), sizes, pa.array(digests, pa.binary())], ["doc_id", "n_shingles", "set_id"])
+
+
+def _members(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """One row for each region that a document joins."""
+    for part in small_slices(batches):
+        nodes, bands, regions = [], [], []
         for doc, own in zip(part.column(0).to_pylist(), shingle_sets(part.column(1).to_pylist(), words), strict=True):
-            size = len(own)
-            if not size:
-                rows.append((doc, 0, None, True, None, None, None))
-                continue
-            set_id = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
-            begins = _bands(100 * size // percent)
-            band, home = int(np.searchsorted(begins, size, "right")) - 1, True
-            while begins[band] <= 100 * size // percent:
-                found = _regions(own, band, begins, percent)
-                if found or home:
-                    classes, counts = found or (None, None)
-                    rows.append((doc, size, set_id, home, band, None if classes is None else classes.view(np.int64), counts))
-                band, home = band + 1, False
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names
-        )
+            for band, top in _own_bands(len(own), percent) if len(own) else ():
+                found = _regions(own, band, top, percent)
+                nodes.append(np.full(len(found), doc, np.int64))
+                bands.append(np.full(len(found), band, np.int32))
+                regions.append(found.view(np.int64))
+        if nodes:
+            columns = [pa.array(np.concatenate(column)) for column in (nodes, bands, regions)]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "band", "region"])
+
+
+def _spreads(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Size and class counts of each set in each of its bands."""
+    for batch in batches:
+        rows = []
+        for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            own = shingles.values.to_numpy().view(np.uint64)
+            rows += [(node, band, len(own), _spread(own, top)) for band, top in _own_bands(len(own), percent)]
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.binary())
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True) if rows else [()] * 4, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "band", "n_shingles", "counts"])
 
 
 def _shingles(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -184,20 +209,22 @@ def linked_groups(
     id belongs with those of equal shingles.  Other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = stored(texts.mapInArrow(partial(_sets, words=words, percent=percent), _SETS), "shingle-sets")
+    sets = stored(texts.mapInArrow(partial(_sets, words=words), _SETS), "shingle-sets")
     numbered = sets.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
-    equal = numbered.where("home").groupBy("set_id").agg(F.min("doc_id").alias("node"))
-    one = F.min(F.struct("doc_id", "n_shingles", "classes", "counts")).alias("one")
-    nodes = numbered.where("classes IS NOT NULL").groupBy("set_id", "band").agg(one).select("band", "one.*")
+    equal = stored(numbered.groupBy("set_id").agg(F.min("doc_id").alias("node")), "distinct-sets")
 
+    # The long list of regions crosses the network once; regions with a single member end there.
+    one_each = texts.join(equal.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    members = one_each.mapInArrow(partial(_members, words=words, percent=percent), _MEMBERS)
+    company = F.count("*").over(Window.partitionBy("region"))
+    shared = stored(members.withColumn("size", company).where("size > 1").drop("size").distinct(), "shared-regions")
     # Regions with the same members are one region.
-    members = nodes.select(F.col("doc_id").alias("node"), "band", F.explode("classes").alias("region"))
     alike = [F.count("*").alias("size"), F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor(F.xxhash64("node")).alias("all")]
     kept = (
-        members.groupBy("region").agg(*alike).where("size > 1")
+        shared.groupBy("region").agg(*alike).where("low < high")
         .groupBy("size", "low", "high", "all").agg(F.min("region").alias("region")).select("region")
     )
-    regions = stored(members.join(kept, "region"), "regions")
+    regions = stored(shared.join(kept, "region"), "regions")
     labels = stored(regions.select("node", F.col("node").alias("label")).distinct(), "groups")
     chosen = texts.join(labels.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     shingles = stored(chosen.mapInArrow(partial(_shingles, words=words), "node long, shingles array<long>"), "shingles")
@@ -218,8 +245,10 @@ def linked_groups(
         else:
             blocks = F.ceil(F.col("size") / BLOCK).cast("int")
             others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+            left = shingles.join(mixed_regions.select("node").distinct(), "node", "left_semi")
+            spreads = left.mapInArrow(partial(_spreads, percent=percent), "node long, band int, n_shingles long, counts binary")
             pairs = (
-                mixed_regions.join(nodes.select(F.col("doc_id").alias("node"), "band", "n_shingles", "counts"), ["node", "band"])
+                mixed_regions.join(spreads, ["node", "band"])
                 .withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("node"), "blocks"))
                 .select("region", "node", "label", "n_shingles", "counts", "block", others)
                 .withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other"))
@@ -228,7 +257,7 @@ def linked_groups(
         labels = _merged(labels, stored(_linked(pairs.distinct(), shingles, percent), "links"))
 
     groups = equal.join(labels, "node", "left").select("set_id", F.coalesce("label", "node").alias("component_id"))
-    return sets.where("home").join(groups, "set_id", "left").select(
+    return sets.join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
