@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.llm import exact_dedup, jaccard_join, packing, personal_data, toxicity
-from mercato.llm.stored import stored
+from mercato.llm.stored import stored_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a folder, each stored before the next one reads it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace("_", "-"))
+        docs = stored_result(lambda stage=stage, docs=docs: stage(spark, docs, sf_dir), name.replace("_", "-"))
     return docs
