@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ KINDS = tuple(PATTERNS)
 LABELERS = ("form", "list", "context")
 YES, NO, ABSTAIN = 1, 0, -1
 CONTEXT = 32
+CHUNK = 256
 
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 KNOWN_ENDINGS = r"\.(?:com|org|net|edu|gov|info|io|eu|de|fr|es|it|uk|us|nl|ch|at|be|pt|br|mx)$"
@@ -111,37 +113,63 @@ def _listed(kind: str, value: Column) -> Column:
     return F.lit(ABSTAIN)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression over a value that is worked out once, however often the expression names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _chunks(values: Column) -> Column:
+    """An array cut into short ones; growing an array item by item costs the square of its length."""
+    begins = F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1, F.lit(CHUNK))).otherwise(F.array().cast("array<int>"))
+    return F.transform(begins, lambda begin: F.slice(values, begin + 1, CHUNK))
+
+
+def _running_sums(lengths: Column) -> Column:
+    """The sum of each number and all before it, in two levels of short sums."""
+    def within(numbers: Column) -> Column:
+        add = lambda done, x: F.concat(done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + x))
+        return F.when(F.size(numbers) > 0, F.aggregate(numbers, F.array().cast("array<int>"), add)).otherwise(F.array().cast("array<int>"))
+
+    def joined(parts: Column) -> Column:
+        totals = within(F.transform(parts, lambda part: F.element_at(part, -1)))
+        return _bound(totals, lambda ends: F.flatten(F.transform(
+            parts, lambda part, i: F.transform(part, lambda x: x + F.coalesce(F.get(ends, i - 1), F.lit(0)))
+        )))
+
+    return _bound(lengths, lambda xs: _bound(F.transform(_chunks(xs), within), joined))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Places and votes of all matches of a kind, in order.
 
     The lengths of the matches and of the text between them add up to the places.
     """
-    nothing = F.array().cast("array<struct<start:int,value:string>>")
-
-    def place(before: Column, piece: Column) -> Column:
-        start = before["at"] + piece["gap"]
-        return F.struct(
-            (start + F.char_length(piece["value"])).alias("at"),
-            F.concat(before["found"], F.array(F.struct(start.alias("start"), piece["value"].alias("value")))).alias("found"),
-        )
+    matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+    gaps = F.split(text, PATTERNS[kind], -1)  # one more than matches: the last is the text after them
+    pieces = F.zip_with(gaps, matches, lambda gap, value: F.struct(
+        (F.char_length(gap) + F.char_length(value)).alias("length"), F.right(gap, F.lit(CONTEXT)).alias("gap"), value.alias("value")
+    ))
 
-    def described(match: Column) -> Column:
-        start, value = match["start"], match["value"]
+    def described(value: Column, end: Column, before: Column) -> Column:
         length, form = F.char_length(value), _form(kind, value)
-        before = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
         shape = F.concat_ws(":", F.lit(kind), F.least(length, F.lit(40)).cast("string"), value.rlike(r"[\x20()-]").cast("string"))
         return F.struct(
-            F.lit(KINDS.index(kind)).alias("nth"), F.lit(kind).alias("kind"), start.alias("start"), (start + length).alias("end"),
+            F.lit(KINDS.index(kind)).alias("nth"), F.lit(kind).alias("kind"), (end - length).alias("start"), end.alias("end"),
             (F.lit(kind in BASE) & (form == YES)).alias("base"), form.alias("form"), _listed(kind, value).alias("list"),
             _vote(before.rlike(PERSONAL_CUES), before.rlike(TECHNICAL_CUES)).alias("context"), shape.alias("shape"),
         )
 
-    matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
-    gaps = F.split(text, PATTERNS[kind], -1)  # one more than matches: the last is the text after them
-    pieces = F.zip_with(gaps, matches, lambda gap, value: F.struct(F.char_length(gap).alias("gap"), value.alias("value")))
-    pieces = F.filter(pieces, lambda piece: piece["value"].isNotNull())
-    placed = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), nothing.alias("found")), place, lambda last: last["found"])
-    found = F.transform(placed, described)
+    def placed(pieces: Column, ends: Column) -> Column:
+        def one(piece: Column, i: Column) -> Column:
+            # Eight matches with the text between them are never shorter than the context.
+            earlier = F.slice(pieces, F.greatest(i - 8, F.lit(0)) + 1, F.least(i, F.lit(8)))
+            around = F.concat(F.array_join(F.transform(earlier, lambda p: F.concat(p["gap"], p["value"])), ""), piece["gap"])
+            return _bound(F.right(around, F.lit(CONTEXT)), lambda before: described(piece["value"], F.get(ends, i), before))
+
+        return F.transform(pieces, one)
+
+    whole = F.filter(pieces, lambda piece: piece["value"].isNotNull())
+    found = _bound(whole, lambda p: _bound(_running_sums(F.transform(p, lambda x: x["length"])), lambda ends: placed(p, ends)))
     # A span of a base kind that breaks the rules of its kind is none.
     return F.filter(found, lambda s: s["base"]) if kind in BASE else found
 
@@ -233,16 +261,32 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     All columns stay; null texts stay null.  Of overlapping spans the first
     one is replaced.
     """
-    model = train(stored(docs.select(candidates(F.col(text_col)).alias("found")), "personal-data"))
-    text, begin = F.col(text_col), F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    free = next(name for name in (f"found_{i}" for i in range(len(docs.columns) + 1)) if name not in docs.columns)
+    searched = stored(docs.withColumn(free, candidates(F.col(text_col))), "personal-data")
+    model = train(searched.select(F.col(free).alias("found")))
+    return searched.withColumn(text_col, _masked(F.col(text_col), accepted(free, model))).drop(free)
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """The text with its spans replaced; works through some of them at a time, on the text they cover."""
+    state = lambda at, out, rest: F.struct(at.alias("at"), out.alias("out"), rest.alias("rest"))
+    after = lambda rest, skipped: F.substring(rest, skipped + 1, F.char_length(rest))
 
     def replaced(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        between = F.substring(done["rest"], F.lit(1), span["start"] - done["at"])
         label = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
         return F.when(span["start"] < done["at"], done).otherwise(
-            F.struct(span["end"].alias("at"), F.concat(done["out"], between, label).alias("out"))
+            state(span["end"], F.concat(done["out"], between, label), after(done["rest"], span["end"] - done["at"]))
         )
 
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text)))
-    spans = accepted(candidates(text), model)
-    return docs.withColumn(text_col, F.when(text.isNotNull(), F.aggregate(spans, begin, replaced, rest)))
+    def some(done: Column, chunk: Column) -> Column:
+        reach = F.array_max(F.transform(chunk, lambda span: span["end"])) - done["at"]
+        covered = F.substring(done["rest"], F.lit(1), F.greatest(reach, F.lit(0)))
+        return _bound(F.aggregate(chunk, state(done["at"], F.lit(""), covered), replaced), lambda part: state(
+            part["at"], F.concat(done["out"], part["out"]), after(done["rest"], part["at"] - done["at"])
+        ))
+
+    whole = _bound(spans, lambda found: F.aggregate(
+        _chunks(found), state(F.lit(0), F.lit(""), text), some, lambda done: F.concat(done["out"], done["rest"])
+    ))
+    return F.when(text.isNotNull(), whole)
