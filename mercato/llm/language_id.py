@@ -9,34 +9,31 @@ are known, so it falls back to shorter and shorter parts.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.arrow import small_slices
 from mercato.llm.sampling import bounded_sample
 
-SAMPLE_ROWS = 20_000
-ENTRIES_PER_LANGUAGE = 20_000
+SAMPLE_ROWS = 2_500
 LONGEST_GRAM = 4
 SMOOTHING = 0.5
 CACHED_WORDS = 200_000
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+").findall
+LETTERS = regex.compile(r"\p{L}+").findall
 
 
 def _log_shares(counts: DataFrame, langs: list[str]) -> dict[str, list[float]]:
-    """Log frequency of the most frequent entries in every language, smoothed."""
-    frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "entry")
-    top = counts.withColumn("nth", F.row_number().over(frequent)).where(F.col("nth") <= ENTRIES_PER_LANGUAGE)
+    """Log frequency of each entry in every language, smoothed."""
     found: dict[str, list[float]] = {}
     totals = dict.fromkeys(langs, 0.0)
-    for row in top.collect():
+    for row in counts.collect():  # bounded by the sample
         found.setdefault(row["entry"], [0.0] * len(langs))[langs.index(row["lang"])] = row["count"]
         totals[row["lang"]] += row["count"]
     room = [totals[lang] + SMOOTHING * (len(found) + 1) for lang in langs]
@@ -49,9 +46,9 @@ def _log_shares(counts: DataFrame, langs: list[str]) -> dict[str, list[float]]:
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> dict:
     """Log frequencies of words and of n-grams of each length, from labelled documents.
 
-    At most about ``sample_rows`` documents are used for learning, and each
-    language keeps its most frequent entries, so the model's size is bounded.
-    Rows without a text or a language teach nothing.
+    At most about ``sample_rows`` documents are used for learning, which bounds
+    the model's size; all their words and n-grams count.  Rows without a text
+    or a language teach nothing, and without any every text is ``und``.
     """
     labelled = docs.select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
@@ -124,7 +121,8 @@ def identify(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str
 
     Returns doc_id, lang_pred and score, one row per input row.  Texts that
     are null or hold no letter are ``und`` with score 0.  Equal scores go to
-    the first language by name.  Other columns are not read.
+    the first language by name.  Very long texts are read whole, and an empty
+    table gives an empty result.  Other columns are not read.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(

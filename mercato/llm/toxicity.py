@@ -71,7 +71,7 @@ class Examples:
         row = np.repeat(place, lengths)
         self.example_ids, self.shares = example_ids[order], shares[order]
         size, toxic = len(shares), shares.sum()
-        self.rate = (toxic + 0.5) / (size + 1)
+        self.rate = toxic / (size + 1)  # without examples nothing counts as toxic
         self.terms = np.unique(ids)
         term = np.searchsorted(self.terms, ids).astype(np.int32)
         held = np.bincount(term, minlength=len(self.terms))
@@ -201,7 +201,9 @@ def score_toxicity(docs: DataFrame, model: Examples, id_col: str = "doc_id", tex
 
     Returns doc_id, score and nearest, one row per input row.  Texts without
     any word of the examples, null and empty ones too, get the toxic share of
-    all examples.  Other columns are not read.
+    all examples, and without examples every text gets 0.  Equally near
+    examples vote alike; of those beyond the last place the smaller ids vote.
+    An empty table gives an empty result.  Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select(id_col, text_col).mapInArrow(
