@@ -13,7 +13,8 @@ Regions are resolved recursively.  Two members of each region serve as centres
 and are compared with all others; members that end in one group need no
 further comparison.  Regions that still hold several groups are compared
 member by member, where the class counts bound the distance from below and
-exclude nearly all pairs.  Every remaining pair is verified on whole sets.
+exclude nearly all pairs.  Every remaining pair is verified on whole sets,
+which are worked out for the documents of such pairs only.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ BAND_RATIO = 1.3
 CENTRE_ROUNDS = 4
 BLOCK = 1_024
 
-_SETS = "doc_id long, n_shingles long, set_id binary"
+_SETS = "doc_id long, n_shingles long, set_id binary, bands array<int>, counts array<binary>"
 _MEMBERS = "node long, band int, region long"
 
 
@@ -99,12 +100,17 @@ def _spread(own: np.ndarray, top: int) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def _sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Size and digest of each text's set, and its class counts in each of its bands."""
     for part in small_slices(batches):
-        sets = list(shingle_sets(part.column(1).to_pylist(), words))
-        digests = [hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None for own in sets]
-        sizes = pa.array([len(own) for own in sets], pa.int64())
-        yield pa.RecordBatch.from_arrays([part.column(0), sizes, pa.array(digests, pa.binary())], ["doc_id", "n_shingles", "set_id"])
+        rows = []
+        for own in shingle_sets(part.column(1).to_pylist(), words):
+            bands = dict(_own_bands(len(own), percent)) if len(own) else {}
+            digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None
+            rows.append((len(own), digest, list(bands), [_spread(own, top) for top in bands.values()]))
+        kinds = (pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.binary()))
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", "n_shingles", "set_id", "bands", "counts"])
 
 
 def _members(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -122,16 +128,18 @@ def _members(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Ite
             yield pa.RecordBatch.from_arrays(columns, ["node", "band", "region"])
 
 
-def _spreads(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Size and class counts of each set in each of its bands."""
+def _close(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of sets that their class counts don't prove to be too different."""
     for batch in batches:
-        rows = []
-        for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            own = shingles.values.to_numpy().view(np.uint64)
-            rows += [(node, band, len(own), _spread(own, top)) for band, top in _own_bands(len(own), percent)]
-        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.binary())
-        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True) if rows else [()] * 4, kinds, strict=True)]
-        yield pa.RecordBatch.from_arrays(columns, ["node", "band", "n_shingles", "counts"])
+        of_a, of_b = (batch[name].to_pylist() for name in ("of_a", "of_b"))
+        lengths = np.array([len(counts) for counts in of_a])
+        differ = np.zeros(len(lengths), np.int64)
+        for length in np.unique(lengths):
+            at = np.flatnonzero(lengths == length)
+            a, b = (np.frombuffer(b"".join(side[i] for i in at), np.uint8).reshape(len(at), length).astype(np.int16) for side in (of_a, of_b))
+            differ[at] = np.abs(a - b).sum(axis=1)
+        close = pa.array(differ * (100 + percent) <= batch["both"].to_numpy() * (100 - percent))
+        yield batch.select(["a", "b"]).filter(close)
 
 
 def _shingles(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -140,8 +148,21 @@ def _shingles(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def _close_pairs(pairs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, band) that stand the comparison of their small class counts."""
+    side = lambda x: spreads.select(F.col("node").alias(x), "band", F.col("n_shingles").alias(f"n_{x}"), F.col("counts").alias(f"of_{x}"))
+    both = pairs.join(side("a"), ["a", "band"]).join(side("b"), ["b", "band"]).select(
+        "a", "b", "of_a", "of_b", (F.col("n_a") + F.col("n_b")).alias("both")
+    )
+    return both.mapInArrow(partial(_close, percent=percent), "a long, b long")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough; works out only the sets that the pairs name."""
+    pairs = stored(pairs.distinct(), "close-pairs")
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "close-documents")
+    shingles = texts.join(named, "doc_id", "left_semi").mapInArrow(partial(_shingles, words=words), "node long, shingles array<long>")
+    shingles = stored(shingles, "shingles")
     a = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     b = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -209,12 +230,15 @@ def linked_groups(
     id belongs with those of equal shingles.  Other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = stored(texts.mapInArrow(partial(_sets, words=words), _SETS), "shingle-sets")
+    sets = stored(texts.mapInArrow(partial(_sets, words=words, percent=percent), _SETS), "shingle-sets")
     numbered = sets.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
-    equal = stored(numbered.groupBy("set_id").agg(F.min("doc_id").alias("node")), "distinct-sets")
+    first = F.min(F.struct("doc_id", "n_shingles", "bands", "counts")).alias("first")
+    equal = stored(numbered.groupBy("set_id").agg(first).select("set_id", F.col("first.doc_id").alias("node"), "first.*").drop("doc_id"), "distinct-sets")
+    spreads = equal.select("node", "n_shingles", F.inline(F.arrays_zip("bands", "counts")).alias("band", "counts"))
 
     # The long list of regions crosses the network once; regions with a single member end there.
-    one_each = texts.join(equal.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    copies = stored(numbered.select("doc_id").distinct().join(equal.select(F.col("node").alias("doc_id")), "doc_id", "left_anti"), "copies")
+    one_each = texts.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
     members = one_each.mapInArrow(partial(_members, words=words, percent=percent), _MEMBERS)
     company = F.count("*").over(Window.partitionBy("region"))
     shared = stored(members.withColumn("size", company).where("size > 1").drop("size").distinct(), "shared-regions")
@@ -226,8 +250,6 @@ def linked_groups(
     )
     regions = stored(shared.join(kept, "region"), "regions")
     labels = stored(regions.select("node", F.col("node").alias("label")).distinct(), "groups")
-    chosen = texts.join(labels.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    shingles = stored(chosen.mapInArrow(partial(_shingles, words=words), "node long, shingles array<long>"), "shingles")
 
     place = F.struct("label", "node")
     for turn in range(CENTRE_ROUNDS + 1):
@@ -238,15 +260,14 @@ def linked_groups(
             break
         if turn < CENTRE_ROUNDS:
             pairs = (
-                mixed_regions.select("node", "label", F.explode(F.array("low", "high")).alias("centre"))
-                .where("label != centre.label").select(*_ordered(F.col("node"), F.col("centre.node")))
+                mixed_regions.select("node", "label", "band", F.explode(F.array("low", "high")).alias("centre"))
+                .where("label != centre.label").select(*_ordered(F.col("node"), F.col("centre.node")), "band").distinct()
             )
+            pairs = _close_pairs(pairs, spreads, percent)
             regions = mixed_regions.where("node != low.node AND node != high.node").select("region", "node", "band")
         else:
             blocks = F.ceil(F.col("size") / BLOCK).cast("int")
             others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-            left = shingles.join(mixed_regions.select("node").distinct(), "node", "left_semi")
-            spreads = left.mapInArrow(partial(_spreads, percent=percent), "node long, band int, n_shingles long, counts binary")
             pairs = (
                 mixed_regions.join(spreads, ["node", "band"])
                 .withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("node"), "blocks"))
@@ -254,7 +275,7 @@ def linked_groups(
                 .withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other"))
                 .groupBy("region", "x", "y").applyInPandas(partial(_near_pairs, percent=percent), "a long, b long")
             )
-        labels = _merged(labels, stored(_linked(pairs.distinct(), shingles, percent), "links"))
+        labels = _merged(labels, stored(_linked(pairs, texts, words, percent), "links"))
 
     groups = equal.join(labels, "node", "left").select("set_id", F.coalesce("label", "node").alias("component_id"))
     return sets.join(groups, "set_id", "left").select(
