@@ -38,6 +38,8 @@ PERCENT = 80
 BAND_RATIO = 1.3
 CENTRE_ROUNDS = 4
 BLOCK = 1_024
+FEW_MEMBERS = 100
+CELLS = 1_000_000  # class counts compared at once
 
 _SETS = "doc_id long, n_shingles long, set_id binary, bands array<int>, counts array<binary>"
 _MEMBERS = "node long, band int, region long"
@@ -207,16 +209,23 @@ def _ordered(x: Column, y: Column) -> list[Column]:
 
 
 def _near_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Pairs of different groups in a block of a region that the class counts don't exclude."""
-    counts = np.stack([np.frombuffer(c, np.uint8) for c in rows["counts"]]).astype(np.int16)
-    node, label, size, block = (rows[c].to_numpy() for c in ("node", "label", "n_shingles", "block"))
+    """Pairs of different groups in a block of each region that the class counts don't exclude."""
+    regions = rows["region"].to_numpy()
+    order = np.argsort(regions, kind="stable")
+    columns = [rows[c].to_numpy() for c in ("node", "label", "n_shingles", "block", "counts")]
     x, y = rows["x"].iloc[0], rows["y"].iloc[0]
-    found = []
-    for i in np.flatnonzero(block == x).tolist():
-        bound = (size[i] + size) * (100 - percent) // (100 + percent)
-        near = (np.abs(counts - counts[i]).sum(axis=1) <= bound) & (label != label[i]) & (block == y)
-        found += [(min(node[i], other), max(node[i], other)) for other in node[near].tolist()]
-    return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
+    found = set()
+    for at in np.split(order, np.flatnonzero(np.diff(regions[order])) + 1):
+        node, label, size, block, counts = (column[at] for column in columns)
+        counts = np.frombuffer(b"".join(counts), np.uint8).reshape(len(at), -1).astype(np.int16)
+        step = CELLS // counts.size + 1
+        for begin in range(0, len(at), step):
+            own = np.arange(begin, min(begin + step, len(at)))[:, None]
+            bound = (size[own] + size) * (100 - percent) // (100 + percent)
+            near = np.abs(counts[own[:, 0], None] - counts).sum(axis=2) <= bound
+            i, k = np.nonzero(near & (label[own] != label) & (block[own] == x) & (block == y))
+            found.update(zip(np.minimum(node[begin + i], node[k]).tolist(), np.maximum(node[begin + i], node[k]).tolist(), strict=True))
+    return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
 
 
 def linked_groups(
@@ -256,9 +265,12 @@ def linked_groups(
         labelled = regions.join(labels, "node")
         centres = labelled.groupBy("region").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count("*").alias("size"))
         mixed_regions = stored(labelled.join(centres.where("low.label < high.label"), "region"), "open-regions")
-        if mixed_regions.isEmpty():
+        rows, company = mixed_regions.agg(F.count("*"), F.avg("size")).first()
+        if not rows:
             break
-        if turn < CENTRE_ROUNDS:
+        # Another round with centres costs more than comparing the members of small regions.
+        by_member = turn == CENTRE_ROUNDS or (turn > 0 and company <= FEW_MEMBERS)
+        if not by_member:
             pairs = (
                 mixed_regions.select("node", "label", "band", F.explode(F.array("low", "high")).alias("centre"))
                 .where("label != centre.label").select(*_ordered(F.col("node"), F.col("centre.node")), "band").distinct()
@@ -268,14 +280,19 @@ def linked_groups(
         else:
             blocks = F.ceil(F.col("size") / BLOCK).cast("int")
             others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+            # Regions of one block are compared many to a task call, about a block of rows together.
+            calls = rows // BLOCK + 1
+            call = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("region"), F.lit(calls))).otherwise(F.col("region"))
             pairs = (
                 mixed_regions.join(spreads, ["node", "band"])
                 .withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("node"), "blocks"))
-                .select("region", "node", "label", "n_shingles", "counts", "block", others)
+                .select("region", "node", "label", "n_shingles", "counts", "block", call.alias("call"), others)
                 .withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other"))
-                .groupBy("region", "x", "y").applyInPandas(partial(_near_pairs, percent=percent), "a long, b long")
+                .groupBy("call", "x", "y").applyInPandas(partial(_near_pairs, percent=percent), "a long, b long")
             )
         labels = _merged(labels, stored(_linked(pairs, texts, words, percent), "links"))
+        if by_member:
+            break
 
     groups = equal.join(labels, "node", "left").select("set_id", F.coalesce("label", "node").alias("component_id"))
     return sets.join(groups, "set_id", "left").select(
