@@ -20,6 +20,7 @@ _BREAK_CLASS = "".join("\\" + ch for ch in WORD_BREAK_CHARS)
 _MARK = "\u0001"
 # White space besides the plain space: ASCII controls, next line, and Unicode's separators.
 _OTHER_SPACE = r"\t\n\r\f\x{B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+SPACE_CLASS = f"[ {_OTHER_SPACE}]"
 _OTHER_BREAKS = rf"([{_BREAK_CLASS}{_OTHER_SPACE}])"
 
 

@@ -6,10 +6,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import safe_divide, utc_date
+from mercato.functions.columns import safe_divide, utc_date, whole_days
 from mercato.plans import core
 from mercato.plans.insights import geolocation_zip_centroids
 from mercato.sources.cleaning import STAGED_TABLES_SQL, Staged
@@ -52,6 +52,63 @@ GROUP BY 1, 2
 """
 
 
+STAGES = (
+    ("approval", "purchase_ts", "approval_ts"),
+    ("handover", "approval_ts", "delivery_carrier_ts"),
+    ("transit", "delivery_carrier_ts", "delivery_customer_ts"),
+)
+
+
+def delivery_stage_times(staged: Staged) -> DataFrame:
+    """Hours that delivered orders spend in each stage, late and punctual ones apart, per state.
+
+    Lengths are counted per second first, so that the exact median and 90th
+    percentile come from running counts over distinct lengths, however many
+    orders a state has.
+    """
+    states = staged.customers.select("customer_id", F.upper("state").alias("state_code"))
+    delay = whole_days("estimated_delivery_ts", "delivery_customer_ts")
+    delivered = staged.orders.where(F.col("order_status") == core.DELIVERED).where(delay.isNotNull()).join(states, "customer_id")
+    seconds = lambda since, until: F.col(until).cast("long") - F.col(since).cast("long")
+    stages = F.array(*[F.struct(F.lit(name).alias("stage"), seconds(since, until).alias("seconds")) for name, since, until in STAGES])
+    measured = delivered.select("state_code", (delay > 0).alias("is_delayed"), F.inline(stages)).where("seconds IS NOT NULL")
+
+    group = ["state_code", "is_delayed", "stage"]
+    lengths = measured.groupBy(*group, "seconds").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*group)
+    ranked = lengths.withColumns({"up_to": F.sum("n").over(whole.orderBy("seconds")), "all": F.sum("n").over(whole)})
+    reached = lambda percent: F.min(F.when(F.col("up_to") * 100 >= F.col("all") * percent, F.col("seconds"))) / 3600
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("orders"),
+        (F.sum(F.col("seconds") * F.col("n")) / F.sum("n") / 3600).alias("avg_hours"),
+        reached(50).alias("median_hours"),
+        reached(90).alias("p90_hours"),
+    )
+
+
+DELIVERY_STAGE_TIMES_SQL = f"""
+WITH {STAGED_TABLES_SQL},
+late AS (
+    SELECT o.*, upper(c.state) AS state_code,
+           trunc((epoch(delivery_customer_ts) - epoch(estimated_delivery_ts)) / 86400) > 0 AS is_delayed
+    FROM stg_orders o JOIN stg_customers c USING (customer_id) WHERE order_status = 'delivered'
+),
+stages AS (
+    SELECT state_code, is_delayed, 'approval' AS stage, epoch(approval_ts) - epoch(purchase_ts) AS s FROM late
+    UNION ALL SELECT state_code, is_delayed, 'handover', epoch(delivery_carrier_ts) - epoch(approval_ts) FROM late
+    UNION ALL SELECT state_code, is_delayed, 'transit', epoch(delivery_customer_ts) - epoch(delivery_carrier_ts) FROM late
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY state_code, is_delayed, stage ORDER BY s) AS place,
+           count(*) OVER (PARTITION BY state_code, is_delayed, stage) AS n
+    FROM stages WHERE s IS NOT NULL AND is_delayed IS NOT NULL
+)
+SELECT state_code, is_delayed, stage, count(*) AS orders, avg(s) / 3600 AS avg_hours,
+       min(s) FILTER (2 * place >= n) / 3600 AS median_hours, min(s) FILTER (10 * place >= 9 * n) / 3600 AS p90_hours
+FROM placed GROUP BY 1, 2, 3
+"""
+
+
 def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
     """Distance of two points, in degrees, on a sphere of the Earth's mean radius; null if a coordinate is."""
     half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)

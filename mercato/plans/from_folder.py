@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import audits, cohorts, delivery, insights
+from mercato.plans import audits, baskets, cohorts, delivery, insights, spellings
 from mercato.plans.warehouse import Marketplace
 from mercato.session import use_utc
 from mercato.sources import cleaning
@@ -209,3 +209,23 @@ def shipping_distance_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability of a late arrival for each order placed since mid-2023, learned from those before."""
     return delivery.late_delivery_risk(open_marketplace(spark, source_dir).staged)
+
+
+def delivery_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours spent in approval, handover and transit per state, late and punctual orders apart."""
+    return delivery.delivery_stage_times(open_marketplace(spark, source_dir).staged)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share an order, with their lift over chance."""
+    return baskets.products_bought_together(open_marketplace(spark, source_dir).staged)
+
+
+def standard_city_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One standard name for all spellings of a city."""
+    return spellings.standard_city_names(open_marketplace(spark, source_dir).staged)
+
+
+def review_complaint_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of reviews with how much more often bad reviews hold them."""
+    return spellings.review_complaint_words(RawFolder(spark, source_dir)["order_reviews"])
