@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import safe_divide, utc_date, whole_days
 from mercato.plans import core
 from mercato.plans.insights import geolocation_zip_centroids
+from mercato.session import fresh_dir
 from mercato.sources.cleaning import STAGED_TABLES_SQL, Staged
 
 EARTH_RADIUS_KM = 6371
@@ -142,8 +143,11 @@ def shipping_distance_impact(staged: Staged) -> DataFrame:
     )
 
 
-def _known_at_purchase(staged: Staged) -> DataFrame:
-    """Per order of a known customer: its promise, basket and places, as known when it is placed."""
+def _known_at_purchase(staged: Staged, moment: Column) -> DataFrame:
+    """Per order of a known customer: its promise, basket and places, as known when it is placed.
+
+    ``late`` is the outcome, 1 or 0, of orders delivered before ``moment``; null for all others.
+    """
     sellers = staged.sellers.select("seller_id", F.upper("state").alias("seller_state"))
     by_seller = staged.order_items.groupBy("order_id", "seller_id").agg(
         F.count(F.lit(1)).alias("units"), F.sum("freight_value").alias("freight"), F.min("shipping_limit_date").alias("limit")
@@ -155,8 +159,10 @@ def _known_at_purchase(staged: Staged) -> DataFrame:
     homes = staged.customers.select("customer_id", F.upper("state").alias("customer_state"))
     days = lambda since, until: (until.cast("long") - since.cast("long")) / 86_400
     bought, number = F.col("purchase_ts"), lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+    delay = F.when(F.col("order_status") == core.DELIVERED, whole_days("estimated_delivery_ts", "delivery_customer_ts"))
     return staged.orders.join(homes, "customer_id").join(baskets, "order_id", "left").select(
         "order_id", "purchase_ts",
+        F.when(F.col("delivery_customer_ts") < moment, (delay > 0).cast("double")).alias("late"),
         days(bought, F.col("estimated_delivery_ts")).alias("promised_days"),
         F.coalesce(days(bought, F.col("limit")), F.lit(0.0)).alias("handover_days"),
         *[number(c) for c in ("units", "freight", "sellers")],
@@ -179,12 +185,12 @@ def late_delivery_risk(staged: Staged, cutoff: str = RISK_CUTOFF) -> DataFrame:
     what happens to an order after it is placed.  Without both punctual and
     late orders to learn from, every order gets their smoothed late share.
     """
-    features = _known_at_purchase(staged)
     moment = F.lit(cutoff).cast("timestamp")
-    ended = staged.orders.where(F.col("delivery_customer_ts") < moment).select("order_id")
-    outcome = core.order_delivery(staged.orders, staged.customers).where("delay IS NOT NULL").join(ended, "order_id", "left_semi")
-    late = (F.col("delay") > 0).cast("double").alias("late")
-    learned = features.where(F.col("purchase_ts") < moment).join(outcome.select("order_id", late), "order_id")
+    # Every fit and the scoring read the features again, so they are worked out once and stored.
+    folder = fresh_dir(staged.orders.sparkSession, "late-risk")
+    _known_at_purchase(staged, moment).write.parquet(folder)
+    features = staged.orders.sparkSession.read.parquet(folder)
+    learned = features.where((F.col("purchase_ts") < moment) & F.col("late").isNotNull())
     scored = features.where(F.col("purchase_ts") >= moment)
     orders, late_orders = learned.agg(F.count(F.lit(1)), F.coalesce(F.sum("late"), F.lit(0.0))).first()
     if not 0 < late_orders < orders:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from mercato.plans import delivery
+from mercato.plans import from_folder as q
 from mercato.streaming.jobs import stored_by_key
 
 
@@ -24,3 +26,8 @@ def test_a_batch_joins_a_stored_table_without_moving_it(spark, items):
     assert _shuffles(joined) == 1  # the batch
     assert sorted((r["order_id"], r["price"]) for r in joined.where("price > 0").collect()) == [("o1", 1.0), ("o1", 3.0)]
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_late_delivery_scores_read_stored_features(spark, sf001):
+    scores = delivery.late_delivery_risk(q.open_marketplace(spark, sf001).staged)
+    assert _shuffles(scores) == 0 and scores.count() > 0
