@@ -75,23 +75,14 @@ def cumulative_snapshots(
         *[running[n](running_frame).alias(n) for n in names],
     ).withColumn("_last", last_snapshot)
 
-    last = F.col("_last")
+    snap, last = F.col("_snap"), F.col("_last")
+    start = F.when(F.col("_is_first"), F.col("_first_month")).otherwise(snap)
     cover_end = F.least(F.coalesce(F.add_months(F.col("_next"), -1), last), last)
-    covered = _month_range(F.col("_snap"), cover_end)
-    empty_end = F.least(F.add_months(F.col("_snap"), -1), last)
-    empty = F.when(
-        F.col("_is_first"), _month_range(F.col("_first_month"), empty_end)
-    ).otherwise(F.array().cast("array<date>"))
-    marks = F.concat(
-        F.transform(empty, lambda d: F.struct(d.alias("d"), F.lit(False).alias("has"))),
-        F.transform(covered, lambda d: F.struct(d.alias("d"), F.lit(True).alias("has"))),
-    )
-    exploded = ranged.select(key, *names, F.explode(marks).alias("_m"))
-    return exploded.select(
-        F.col("_m.d").alias("snapshot_date"),
-        key,
-        *[F.when(F.col("_m.has"), F.col(n)).alias(n) for n in names],
-    )
+    # An increment without a date covers nothing; its key still has its empty snapshots.
+    stop = F.when(snap.isNull(), last).otherwise(cover_end)
+    exploded = ranged.select(key, "_snap", *names, F.explode(_month_range(start, stop)).alias("snapshot_date"))
+    reached = F.col("snapshot_date") >= snap
+    return exploded.select("snapshot_date", key, *[F.when(reached, F.col(n)).alias(n) for n in names])
 
 
 def running_sum(column: str) -> Callable[[WindowSpec], Column]:

@@ -71,7 +71,7 @@ class StoredState:
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Store a table for the batch under way and read it back."""
         path = self.path(table, self.next_version)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, compression="zstd")
         return self.spark.read.parquet(path)
 
     def versions(self, table: str) -> list[str]:

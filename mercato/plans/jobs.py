@@ -145,7 +145,7 @@ class Warehouse:
     def replace(self, layer: str, name: str, df: DataFrame, fingerprint: str) -> int:
         """Replace one stored object; returns its row count."""
         self.write_manifest(layer, name, BUILDING, fingerprint, None)
-        df.write.mode("overwrite").parquet(self.path(layer, name))
+        df.write.mode("overwrite").parquet(self.path(layer, name), compression="zstd")
         rows = self.stored_rows(layer, name)
         self.write_manifest(layer, name, DONE, fingerprint, rows)
         self.register(layer, name)

@@ -87,7 +87,7 @@ class BucketedTables:
         path = f"{self.root}/{name}/{part}"
         # Spark joins small buckets and splits large ones between tasks.
         dealt = rows.withColumn(BUCKET, F.lit(0)) if bucket is None else rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
-        dealt.write.partitionBy(BUCKET).parquet(path)
+        dealt.write.partitionBy(BUCKET).parquet(path, compression="zstd")
         self._tables.setdefault(name, {"parts": {}, "schema": json.loads(rows.schema.json())})
         return part, self._buckets_in(self.spark.read.schema(f"{BUCKET} int").parquet(path))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mercato.plans import delivery
+from mercato.plans import core, delivery, rollups
 from mercato.plans import from_folder as q
 from mercato.streaming.jobs import stored_by_key
 
@@ -19,6 +19,20 @@ def items(spark):
     return spark.createDataFrame(rows, "order_id string, product_id string, seller_id string, price double, freight_value double")
 
 
+def test_baskets_move_items_once(items):
+    baskets = core.basket(items)
+    assert _shuffles(baskets) == 1
+    assert {(r["order_id"], r["n_products"], r["total_order_value"]) for r in baskets.collect()} == {("o1", 2, 10.0), ("o2", 1, 11.0)}
+
+
+def test_credited_lines_move_items_once(spark, items):
+    sold = items.selectExpr("*", "price AS item_price", "price + freight_value AS item_total_value")
+    credit = spark.createDataFrame([("o1", 5), ("o2", 3)], "order_id string, score long").hint("merge")
+    lines = rollups.credited_lines(sold, credit, "seller_id")
+    assert _shuffles(lines) == 2  # the items and the credit
+    assert {(r["seller_id"], r["items"], r["revenue"], r["score"]) for r in lines.collect()} == {("s1", 2, 10.0, 5), ("s2", 1, 11.0, 3)}
+
+
 def test_a_batch_joins_a_stored_table_without_moving_it(spark, items):
     name = stored_by_key(items, "order_id")
     batch = spark.createDataFrame([("o1",), ("o3",)], "order_id string")
