@@ -7,9 +7,14 @@ holds places it in the space.  By the triangle inequality, linked documents
 differ in no more classes than shingles, so with one class more than that
 they agree on a whole class.  Each document joins the region of every class
 content it has; documents near the edge of a size band join the next band's
-regions too.
-
-Regions are resolved recursively.  Two members of each region serve as centres
+regions too.  There are more classes than that, and a document leaves as many
+of its most crowded regions as there are classes to spare: linked documents
+still meet in the rarest content that they have in common, and documents that
+share only a common phrase don't meet.
+
+Regions are resolved recursively.  First each document is compared with a
+centre of its largest region only, which joins most of a large group of near
+copies.  Then two members of each region serve as centres
 and are compared with all others; members that end in one group need no
 further comparison.  Regions that still hold several groups are compared
 member by member, where the class counts bound the distance from below and
@@ -42,7 +47,7 @@ FEW_MEMBERS = 100
 CELLS = 1_000_000  # class counts compared at once
 
 _SETS = "doc_id long, n_shingles long, set_id binary, bands array<int>, counts array<binary>"
-_MEMBERS = "node long, band int, region long"
+_MEMBERS = "node long, band int, region long, spare int"
 
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
@@ -80,19 +85,21 @@ def _own_bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
         band += 1
 
 
-def _regions(own: np.ndarray, band: int, top: int, percent: int) -> np.ndarray:
-    """Names of the regions of a set in a band."""
+def _regions(own: np.ndarray, band: int, top: int, percent: int) -> tuple[np.ndarray, int]:
+    """Names of the regions of a set in a band, and how many of the most crowded ones it can leave."""
     most = 2 * top * (100 - percent) // (100 + percent)  # shingles in which linked sets can differ
     if not most:
-        return own[:0]
-    spare = most // 8
-    classes = most + 1 + spare
+        return own[:0], 0
+    classes = most + 1 + most // 8
     counts, sums = _per_class(mixed(own), (own % np.uint64(classes)).astype(np.int64), classes)
-    # Linked sets agree on more than ``spare`` classes.  Either one of these
-    # holds shingles, or both sets have more than ``spare`` empty classes.
-    chosen = np.arange(classes) if int((counts == 0).sum()) > spare else np.flatnonzero(counts)
+    # This set agrees with each linked one on more than ``spare`` classes.  If all
+    # sets rank their classes alike and leave out the first so many, one of these
+    # remains in both.  Empty classes rank first, by number, then the most crowded regions.
+    spare = classes - 1 - (len(own) + min(top, 100 * len(own) // percent)) * (100 - percent) // (100 + percent)
+    empty = np.flatnonzero(counts == 0)
+    chosen = np.r_[empty[spare:], np.flatnonzero(counts)]
     place = mixed(np.uint64(band << 32) + chosen.astype(np.uint64))
-    return pair(sums[chosen] + counts[chosen].astype(np.uint64), place)
+    return pair(sums[chosen] + counts[chosen].astype(np.uint64), place), max(0, spare - len(empty))
 
 
 def _spread(own: np.ndarray, top: int) -> bytes:
@@ -118,16 +125,17 @@ def _sets(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterat
 def _members(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """One row for each region that a document joins."""
     for part in small_slices(batches):
-        nodes, bands, regions = [], [], []
+        nodes, bands, regions, spares = [], [], [], []
         for doc, own in zip(part.column(0).to_pylist(), shingle_sets(part.column(1).to_pylist(), words), strict=True):
             for band, top in _own_bands(len(own), percent) if len(own) else ():
-                found = _regions(own, band, top, percent)
+                found, spare = _regions(own, band, top, percent)
                 nodes.append(np.full(len(found), doc, np.int64))
                 bands.append(np.full(len(found), band, np.int32))
                 regions.append(found.view(np.int64))
+                spares.append(np.full(len(found), spare, np.int32))
         if nodes:
-            columns = [pa.array(np.concatenate(column)) for column in (nodes, bands, regions)]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "band", "region"])
+            columns = [pa.array(np.concatenate(column)) for column in (nodes, bands, regions, spares)]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "band", "region", "spare"])
 
 
 def _close(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -150,10 +158,16 @@ def _shingles(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
+def _with_counts(rows: DataFrame, spreads: DataFrame, node: str = "node", size: str = "n_shingles", counts: str = "counts") -> DataFrame:
+    """Add the set size of a node and its class counts in the row's band."""
+    of_node = spreads.select(F.col("node").alias(node), F.col("n_shingles").alias(size), "bands", F.col("counts").alias("of_bands"))
+    own = F.get("of_bands", F.array_position("bands", F.col("band")).cast("int") - 1)
+    return rows.join(of_node, node).withColumn(counts, own).drop("bands", "of_bands").where(F.col(counts).isNotNull())
+
+
 def _close_pairs(pairs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b, band) that stand the comparison of their small class counts."""
-    side = lambda x: spreads.select(F.col("node").alias(x), "band", F.col("n_shingles").alias(f"n_{x}"), F.col("counts").alias(f"of_{x}"))
-    both = pairs.join(side("a"), ["a", "band"]).join(side("b"), ["b", "band"]).select(
+    both = _with_counts(_with_counts(pairs, spreads, "a", "n_a", "of_a"), spreads, "b", "n_b", "of_b").select(
         "a", "b", "of_a", "of_b", (F.col("n_a") + F.col("n_b")).alias("both")
     )
     return both.mapInArrow(partial(_close, percent=percent), "a long, b long")
@@ -243,14 +257,15 @@ def linked_groups(
     numbered = sets.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
     first = F.min(F.struct("doc_id", "n_shingles", "bands", "counts")).alias("first")
     equal = stored(numbered.groupBy("set_id").agg(first).select("set_id", F.col("first.doc_id").alias("node"), "first.*").drop("doc_id"), "distinct-sets")
-    spreads = equal.select("node", "n_shingles", F.inline(F.arrays_zip("bands", "counts")).alias("band", "counts"))
 
     # The long list of regions crosses the network once; regions with a single member end there.
     copies = stored(numbered.select("doc_id").distinct().join(equal.select(F.col("node").alias("doc_id")), "doc_id", "left_anti"), "copies")
     one_each = texts.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
     members = one_each.mapInArrow(partial(_members, words=words, percent=percent), _MEMBERS)
     company = F.count("*").over(Window.partitionBy("region"))
-    shared = stored(members.withColumn("size", company).where("size > 1").drop("size").distinct(), "shared-regions")
+    crowded_first = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("size"), "region"))
+    shared = members.withColumn("size", company).where("size > 1").withColumn("place", crowded_first).where("place > spare")
+    shared = stored(shared.select("node", "band", "region").distinct(), "shared-regions")
     # Regions with the same members are one region.
     alike = [F.count("*").alias("size"), F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor(F.xxhash64("node")).alias("all")]
     kept = (
@@ -259,6 +274,7 @@ def linked_groups(
     )
     regions = stored(shared.join(kept, "region"), "regions")
     labels = stored(regions.select("node", F.col("node").alias("label")).distinct(), "groups")
+    spreads = stored(equal.select("node", "n_shingles", "bands", "counts").join(labels, "node", "left_semi"), "class-counts")
 
     place = F.struct("label", "node")
     for turn in range(CENTRE_ROUNDS + 1):
@@ -270,26 +286,33 @@ def linked_groups(
             break
         # Another round with centres costs more than comparing the members of small regions.
         by_member = turn == CENTRE_ROUNDS or (turn > 0 and company <= FEW_MEMBERS)
-        if not by_member:
-            pairs = (
-                mixed_regions.select("node", "label", "band", F.explode(F.array("low", "high")).alias("centre"))
-                .where("label != centre.label").select(*_ordered(F.col("node"), F.col("centre.node")), "band").distinct()
-            )
-            pairs = _close_pairs(pairs, spreads, percent)
-            regions = mixed_regions.where("node != low.node AND node != high.node").select("region", "node", "band")
-        else:
+        if by_member:
             blocks = F.ceil(F.col("size") / BLOCK).cast("int")
             others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
             # Regions of one block are compared many to a task call, about a block of rows together.
             calls = rows // BLOCK + 1
             call = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("region"), F.lit(calls))).otherwise(F.col("region"))
             pairs = (
-                mixed_regions.join(spreads, ["node", "band"])
+                _with_counts(mixed_regions, spreads)
                 .withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("node"), "blocks"))
                 .select("region", "node", "label", "n_shingles", "counts", "block", call.alias("call"), others)
                 .withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other"))
                 .groupBy("call", "x", "y").applyInPandas(partial(_near_pairs, percent=percent), "a long, b long")
             )
+        elif turn == 0:
+            largest = F.max(F.struct("size", "region", "label", "band", F.col("low").alias("centre"))).alias("of")
+            pairs = (
+                mixed_regions.groupBy("node").agg(largest).where("of.label != of.centre.label")
+                .select(*_ordered(F.col("node"), F.col("of.centre.node")), "of.band")
+            )
+            pairs = _close_pairs(pairs, spreads, percent)
+        else:
+            pairs = (
+                mixed_regions.select("node", "label", "band", F.explode(F.array("low", "high")).alias("centre"))
+                .where("label != centre.label").select(*_ordered(F.col("node"), F.col("centre.node")), "band").distinct()
+            )
+            pairs = _close_pairs(pairs, spreads, percent)
+            regions = mixed_regions.where("node != low.node AND node != high.node").select("region", "node", "band")
         labels = _merged(labels, stored(_linked(pairs, texts, words, percent), "links"))
         if by_member:
             break
