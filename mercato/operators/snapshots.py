@@ -57,30 +57,57 @@ def cumulative_snapshots(
     event, every running column is NULL; callers turn counts into 0.
     ``last_snapshot`` is a scalar column with the last snapshot date.
     """
-    snap = first_visible_snapshot(F.col(event_date)).alias("_snap")
+    states = running_states(events, key=key, event_date=event_date, increments=increments, running=running)
+    return snapshots_of_states(states, key, last_snapshot)
+
+
+def running_states(
+    events: DataFrame,
+    *,
+    key: str,
+    event_date: str,
+    increments: Sequence[Column],
+    running: Mapping[str, Callable[[WindowSpec], Column]],
+) -> DataFrame:
+    """One row per key and snapshot at which its running totals change.
+
+    ``valid_from`` is the first snapshot a state holds at, ``valid_until`` the
+    first one of the next state (NULL for the last state); ``first_month``
+    and ``is_first`` mark a key's first state.  The rows don't depend on how far the
+    snapshots reach, so they stay valid when new months open.
+    """
+    snap = first_visible_snapshot(F.col(event_date)).alias("valid_from")
     inc = events.groupBy(F.col(key), snap).agg(
         F.min(event_date).alias("_first_date"), *increments
     )
 
     by_key = Window.partitionBy(key)
-    ordered = by_key.orderBy("_snap")
+    ordered = by_key.orderBy("valid_from")
     running_frame = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    names = list(running)
-    ranged = inc.select(
+    first_month = F.trunc(F.min("_first_date").over(by_key), "MM")
+    return inc.select(
         key,
-        "_snap",
-        F.lead("_snap").over(ordered).alias("_next"),
-        F.trunc(F.min("_first_date").over(by_key), "MM").alias("_first_month"),
-        (F.row_number().over(ordered) == 1).alias("_is_first"),
-        *[running[n](running_frame).alias(n) for n in names],
-    ).withColumn("_last", last_snapshot)
-
-    snap, last = F.col("_snap"), F.col("_last")
-    start = F.when(F.col("_is_first"), F.col("_first_month")).otherwise(snap)
-    cover_end = F.least(F.coalesce(F.add_months(F.col("_next"), -1), last), last)
+        "valid_from",
+        F.lead("valid_from").over(ordered).alias("valid_until"),
+        F.when(F.row_number().over(ordered) == 1, first_month).alias("first_month"),
+        (F.row_number().over(ordered) == 1).alias("is_first"),
+        *[build(running_frame).alias(name) for name, build in running.items()],
+    )
+
+
+STATE_SPAN = ("valid_from", "valid_until", "first_month", "is_first")
+
+
+def snapshots_of_states(states: DataFrame, key: str, last_snapshot: Column) -> DataFrame:
+    """The snapshots up to the last one that each state covers, row by row without a shuffle."""
+    names = [c for c in states.columns if c not in (key, *STATE_SPAN)]
+    ranged = states.withColumn("_last", last_snapshot)
+    snap, last = F.col("valid_from"), F.col("_last")
+    start = F.when(F.col("is_first"), F.col("first_month")).otherwise(snap)
+    cover_end = F.least(F.coalesce(F.add_months(F.col("valid_until"), -1), last), last)
     # An increment without a date covers nothing; its key still has its empty snapshots.
     stop = F.when(snap.isNull(), last).otherwise(cover_end)
-    exploded = ranged.select(key, "_snap", *names, F.explode(_month_range(start, stop)).alias("snapshot_date"))
+    exploded = ranged.select(key, "valid_from", *names, F.explode(_month_range(start, stop)).alias("snapshot_date"))
     reached = F.col("snapshot_date") >= snap
     return exploded.select("snapshot_date", key, *[F.when(reached, F.col(n)).alias(n) for n in names])
 

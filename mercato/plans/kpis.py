@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import safe_divide, utc_date
 from mercato.operators.lookup import join_bounded
-from mercato.operators.snapshots import cumulative_snapshots, running_max, running_sum
+from mercato.operators.snapshots import running_max, running_states, running_sum, snapshots_of_states
 from mercato.plans.rollups import last_snapshot
 
 
@@ -26,7 +26,16 @@ def kpi_customer(fact_orders: DataFrame, payments: DataFrame, calendar: DataFram
     per-(person, month) increments and accumulated over one window, instead of
     joining every order to every later snapshot.  Cancelled orders count.
     """
-    orders = fact_orders.join(largest_installments(payments), "order_id", "left").select(
+    states = customer_states(fact_orders.join(largest_installments(payments), "order_id", "left"))
+    return customer_kpis(snapshots_of_states(states, "customer_unique_id", last_snapshot(calendar)))
+
+
+def customer_states(paid_orders: DataFrame) -> DataFrame:
+    """Running totals per person, one row per snapshot at which they change.
+
+    ``paid_orders`` are order facts with the order's ``max_installments``.
+    """
+    orders = paid_orders.select(
         "customer_unique_id",
         utc_date("purchase_ts").alias("purchase_date"),
         "total_order_value",
@@ -36,7 +45,7 @@ def kpi_customer(fact_orders: DataFrame, payments: DataFrame, calendar: DataFram
         # An order without payments counts as one installment; 0 stays 0.
         F.coalesce("max_installments", F.lit(1)).alias("installments"),
     )
-    snaps = cumulative_snapshots(
+    return running_states(
         orders,
         key="customer_unique_id",
         event_date="purchase_date",
@@ -62,8 +71,11 @@ def kpi_customer(fact_orders: DataFrame, payments: DataFrame, calendar: DataFram
             "uses": running_max("_uses"),
             "freight": running_sum("_freight"),
         },
-        last_snapshot=last_snapshot(calendar),
     )
+
+
+def customer_kpis(snaps: DataFrame) -> DataFrame:
+    """The customer KPIs from each person's running totals at each snapshot."""
     frequency = F.col("frequency")
     return snaps.select(
         "snapshot_date",
@@ -85,8 +97,12 @@ def daily_sums(fact_orders: DataFrame, fact_reviews: DataFrame, parts: tuple[str
 
     Partial aggregation absorbs peak days before the shuffle.
     """
-    scored = fact_orders.join(fact_reviews, "order_id", "left")
-    return scored.groupBy(*parts, utc_date("purchase_ts").alias("date")).agg(
+    return scored_daily_sums(fact_orders.join(fact_reviews, "order_id", "left"), parts)
+
+
+def scored_daily_sums(scored_orders: DataFrame, parts: tuple[str, ...] = ()) -> DataFrame:
+    """The daily sums of order facts that carry their review score."""
+    return scored_orders.groupBy(*parts, utc_date("purchase_ts").alias("date")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("total_order_value").alias("revenue"),
         F.count("total_order_value").alias("valued"),

@@ -11,8 +11,9 @@ affects is worked out again:
 Three layouts make this possible without searching all rows: order facts lie
 by person, product lines by product and seller lines by the seller's city.
 Sums over days and cities add up over the buckets of people, because a person
-lies in one bucket.  When a batch opens a new month, people it does not touch
-get their rows for the new snapshots only.
+lies in one bucket.  Monthly snapshots of people are stored as states that hold
+from one snapshot to the next change, and laid out month by month when they are
+read.  So a batch that opens a new month changes no rows of other people.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.operators.snapshots import snapshots_of_states
 from mercato.plans import core, kpis, rollups
 from mercato.plans.warehouse import MODELS, TABLE, Marketplace
 from mercato.session import use_utc
@@ -36,6 +38,8 @@ ARRIVING = {"order_headers": "order_id", "customers": "customer_id", "order_item
 PERSON, CITY = "customer_unique_id", ["state_code", "city"]
 # Models that only select or rename columns of a stored table, row by row.
 SELECTIONS = ("fact_orders", "dim_customer", "fact_order_items", "kpi_product", "kpi_seller")
+# Models laid out from the stored states of people.
+SNAPSHOTS = ("kpi_customer", "rollup_customer_orders")
 
 
 def together(*steps: Callable[[], object]) -> list:
@@ -73,12 +77,12 @@ class IncrementalWarehouse:
             return
         first = not t.applied
         new = self._stage(batch, first)
-        touched, months = together(lambda: self._touched_orders(new), lambda: self._extend_calendar(new["orders"], first))
-        facts, items = self._order_facts(touched)
+        touched, _ = together(lambda: self._touched_orders(new), lambda: self._extend_calendar(new["orders"], first))
+        facts, items = self._order_facts(touched, first)
         sold = core.fact_order_items(items)
         credit = facts.select("order_id", "delivery_time", "delay", "score", F.lit(True).alias("known"))
         together(
-            lambda: self._people(facts, months),
+            lambda: self._people(facts),
             lambda: self._products(sold, credit, touched, first),
             lambda: self._sellers(sold, credit, touched, first),
         )
@@ -116,26 +120,24 @@ class IncrementalWarehouse:
         touched = reduce(DataFrame.unionByName, [*named, waiting]).distinct()
         return self.tables.replace("touched_orders", touched, self.tables.bucket_of("order_id"))
 
-    def _extend_calendar(self, orders: DataFrame, first: bool) -> tuple:
-        """Widen the calendar; returns the last snapshot before and after."""
+    def _extend_calendar(self, orders: DataFrame, first: bool) -> None:
+        """Widen the calendar to the new orders."""
         t = self.tables
         bounds = core.activity_bounds(orders)
-        before = None
         if not first:
-            before = t.read("snapshot_calendar").agg(F.max("snapshot_date")).first()[0]
             days = t.read("dim_date").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
             bounds = bounds.unionByName(days).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
         days = t.replace("dim_date", core.calendar(bounds))
-        months = t.replace("snapshot_calendar", rollups.snapshot_calendar(days))
-        return before, months.agg(F.max("snapshot_date")).first()[0]
+        t.replace("snapshot_calendar", rollups.snapshot_calendar(days))
 
     # Orders and people ------------------------------------------------------------
-    def _order_facts(self, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _order_facts(self, touched: DataFrame, first: bool) -> tuple[DataFrame, DataFrame]:
         """Work out the facts of the touched orders again; returns them and the orders' items."""
         t = self.tables
-        of_touched = lambda name: t.matching(name, touched, "order_id")
+        # The first batch touches every row there is.
+        of_touched = lambda name: t.read(name) if first else t.matching(name, touched, "order_id")
         orders, items = of_touched("orders"), of_touched("order_items")
-        customers = t.matching("customers", orders.select("customer_id").distinct(), "customer_id")
+        customers = t.read("customers") if first else t.matching("customers", orders.select("customer_id").distinct(), "customer_id")
         scores = t.merge("fact_reviews", core.fact_reviews(of_touched("reviews")), t.bucket_of("order_id"), touched, "order_id")
         facts = (
             core.orders_enriched(orders, customers, items)
@@ -144,33 +146,19 @@ class IncrementalWarehouse:
         )
         return t.merge("order_facts", facts, t.bucket_of(PERSON), touched, "order_id"), items
 
-    def _people(self, facts: DataFrame, months: tuple) -> None:
-        """Rebuild the months and snapshots of the changed people, and the day and city sums of their buckets."""
+    def _people(self, facts: DataFrame) -> None:
+        """Rebuild the months and states of the changed people, and the day and city sums of their buckets."""
         t = self.tables
         bucket = t.bucket_of(PERSON)
         changed = t.replace("touched_people", facts.select(PERSON).distinct(), bucket)
         buckets = [r[0] for r in changed.select(bucket).distinct().collect()]
         around = t.read("order_facts", buckets)
         own = around.join(changed, PERSON, "left_semi")
-        before, last = months
-        calendar, states = t.read("snapshot_calendar"), t.read("dim_state")
-
-        def snapshots(name: str, build: Callable[[DataFrame], DataFrame]) -> None:
-            rows = build(own)
-            if before is not None and before < last:
-                others = t.read("order_facts").join(changed, PERSON, "left_anti")
-                rows = rows.unionByName(build(others).where(F.col("snapshot_date") > F.lit(before)))
-            t.merge(name, rows, bucket, changed, PERSON)
-
-        def kpi_customer(rows: DataFrame) -> DataFrame:
-            payments = rows.where("max_installments IS NOT NULL").select("order_id", F.col("max_installments").alias("installments"))
-            return kpis.kpi_customer(rows.drop("max_installments"), payments, calendar)
-
+        states = t.read("dim_state")
         part = around.withColumn(BUCKET, bucket)
 
         def days() -> None:
-            scores = around.where("score IS NOT NULL").select("order_id", "score")
-            sums = kpis.daily_sums(part.drop("score"), scores, (BUCKET,)).withColumnRenamed(BUCKET, "part")
+            sums = kpis.scored_daily_sums(part, (BUCKET,)).withColumnRenamed(BUCKET, "part")
             sums = t.replace("daily_sums", sums, F.col("part"), buckets)
             whole = sums.groupBy("date").agg(*[F.sum(c).alias(c) for c in sums.columns if c not in ("part", "date")])
             t.replace("kpi_daily", kpis.daily_kpis(t.read("dim_date"), whole))
@@ -182,8 +170,7 @@ class IncrementalWarehouse:
 
         together(
             lambda: t.merge("rollup_customer_monthly", rollups.rollup_customer_monthly(own), bucket, changed, PERSON),
-            lambda: snapshots("rollup_customer_orders", lambda rows: rollups.rollup_customer_orders(rows, calendar)),
-            lambda: snapshots("kpi_customer", kpi_customer),
+            lambda: t.merge("customer_states", kpis.customer_states(own), bucket, changed, PERSON),
             days,
             cities,
         )
@@ -215,7 +202,13 @@ class IncrementalWarehouse:
     def marketplace(self) -> Marketplace:
         """All models: most as stored, the others as selections of stored columns, and the views over them."""
         t = self.tables
-        stored = {m.name: t.read(m.name) for m in MODELS if m.kind == TABLE and m.name not in SELECTIONS}
+        stored = {m.name: t.read(m.name) for m in MODELS if m.kind == TABLE and m.name not in (*SELECTIONS, *SNAPSHOTS)}
+        snaps = snapshots_of_states(t.read("customer_states"), PERSON, rollups.last_snapshot(stored["snapshot_calendar"]))
+        stored["kpi_customer"] = kpis.customer_kpis(snaps)
+        stored["rollup_customer_orders"] = rollups.customer_order_totals(snaps.select(
+            "snapshot_date", PERSON, F.col("frequency").alias("total_orders"), F.col("items").alias("total_items"),
+            F.col("monetary_value").alias("total_revenue"),
+        ))
         stored["fact_orders"] = t.read("order_facts").select(*core.FACT_ORDER_COLUMNS)
         staged = {name: t.read(name) for name in ("customers", "order_items")}
         return Marketplace(self.spark, cleaning.staged_from_tables(staged), lower=stored)

@@ -44,13 +44,34 @@ def test_all_models_follow_each_batch(spark, sf001, scratch_dir):
     assert_equal_models(warehouse.marketplace(), q.open_marketplace(spark, sf001))
 
 
+def test_a_new_month_leaves_people_without_orders_alone(spark, sf001, scratch_dir):
+    raw = RawFolder(spark, sf001)
+    warehouse = IncrementalWarehouse(spark, scratch_dir, raw, buckets=8)
+    last = raw["order_headers"].orderBy(F.desc("order_purchase_timestamp"), "order_id").limit(1).collect()
+    late_order = spark.createDataFrame(last, raw["order_headers"].schema)
+    # Made up for the test: the last order of all, placed two years later.
+    times = [c for c in late_order.columns if c.startswith("order_") and c not in ("order_id", "order_status")]
+    late_order = late_order.withColumns({c: F.regexp_replace(c, "^20[0-9]{2}", "2026") for c in times})
+    earlier = raw["order_headers"].join(late_order.select("order_id"), "order_id", "left_anti")
+    warehouse.apply({**{name: raw[name] for name in ARRIVING}, "order_headers": earlier}, "all")
+    before = {name: warehouse.tables.files(name) for name in warehouse.tables._tables}
+    warehouse.apply({"order_headers": late_order}, "late")
+    after = {name: warehouse.tables.files(name) for name in warehouse.tables._tables}
+    by_person = [name for name in before if "customer_unique_id" in warehouse.tables.read(name).columns and name != "touched_people"]
+    assert by_person
+    for name in by_person:
+        assert len([b for b in after[name] if after[name][b] != before[name].get(b)]) <= 1, name
+    orders = earlier.unionByName(late_order)
+    assert_equal_totals(warehouse, Marketplace(spark, cleaning.stage_sources({**raw, "order_headers": orders})))
+
+
 def test_small_batches_leave_other_buckets_and_stops_leave_everything(spark, sf001, scratch_dir, monkeypatch):
     raw = RawFolder(spark, sf001)
     warehouse = IncrementalWarehouse(spark, scratch_dir, raw, buckets=8)
     last = raw["order_reviews"].orderBy(F.desc("review_creation_date"), "review_id").limit(1).collect()
     late_review = spark.createDataFrame(last, raw["order_reviews"].schema)
     warehouse.apply({name: raw[name] for name in ARRIVING}, "all")
-    names = ("order_facts", "fact_reviews", "kpi_customer", "product_lines", "rollup_product_sales", "seller_lines")
+    names = ("order_facts", "fact_reviews", "kpi_customer", "customer_states", "product_lines", "rollup_product_sales", "seller_lines")
     before = {name: warehouse.tables.files(name) for name in names}
     whole = rows_of_spark(warehouse.summary())
 
