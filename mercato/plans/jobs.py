@@ -26,6 +26,7 @@ import datetime as _dt
 import hashlib
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from mercato.plans.views import publish_views
 from mercato.plans.warehouse import LAYERS, MODELS, TABLE, VIEW, Marketplace, ModelSpec
-from mercato.session import fresh_dir, use_utc
+from mercato.session import fresh_dir, together, use_utc
 from mercato.sources import cleaning, sinks
 from mercato.sources.contracts import CONTRACTS, RAW_TABLES, Contract
 from mercato.sources.raw import RawFolder
@@ -46,6 +47,10 @@ from mercato.sources.validation import (
 # older definition count as stale.
 MODEL_VERSION = "1"
 
+# Objects that are stored side by side.  One that waits for its last tasks leaves
+# no cores idle, and few enough run at a time to share an executor's memory.
+SIDE_BY_SIDE = 4
+
 STAGED = "staged"
 BUILDING = "building"
 DONE = "done"
@@ -98,6 +103,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = namespace_prefix
+        self._catalog = Lock()
 
     # Paths ---------------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -157,11 +163,12 @@ class Warehouse:
     def register(self, layer: str, name: str) -> None:
         """Expose a stored object as ``<layer>.<name>`` in the session catalog."""
         db = self.database(layer)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{layer}'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-        self.spark.sql(
-            f"CREATE TABLE {db}.{name} USING parquet LOCATION '{self.path(layer, name)}'"
-        )
+        with self._catalog:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{layer}'")
+            self.spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
+            self.spark.sql(
+                f"CREATE TABLE {db}.{name} USING parquet LOCATION '{self.path(layer, name)}'"
+            )
 
 
 def _report(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
@@ -184,8 +191,8 @@ def _ingest(
         # One action checks every source before anything is replaced.
         check_sources(raw)
     staged = cleaning.stage_sources(raw)
-    for c in todo:
-        wh.replace(STAGED, c.staged_table, staged.table(c.staged_table), fingerprint)
+    tables = {c.staged_table: staged.table(c.staged_table) for c in todo}
+    together(*[lambda name=name, df=df: wh.replace(STAGED, name, df, fingerprint) for name, df in tables.items()], most=SIDE_BY_SIDE)
     counts = []
     for c in CONTRACTS:
         m = wh.manifest(STAGED, c.staged_table)
@@ -267,22 +274,29 @@ def build_warehouse(
     inputs |= {f"{m.layer}.{m.name}": wh.manifest(m.layer, m.name)["fingerprint"] for m in lower_specs}
 
     report = []
-    for spec in MODELS:
-        if spec.layer not in layers or spec.kind != TABLE:
-            continue
-        fingerprint = derived_fingerprint(spec.name, inputs)
-        if resume and wh.is_current(spec.layer, spec.name, fingerprint):
-            rows = wh.manifest(spec.layer, spec.name)["row_count"]
-            wh.register(spec.layer, spec.name)
-        else:
-            df = Marketplace(spark, staged, lower=stored).model(spec.name)
-            rows = wh.replace(spec.layer, spec.name, df, fingerprint)
-        inputs[f"{spec.layer}.{spec.name}"] = fingerprint
-        stored[spec.name] = wh.read(spec.layer, spec.name)
-        report.append((spec.layer, spec.name, TABLE, rows))
-
-    for layer, name in publish_views(spark, wh.root, namespace, layers):
-        report.append((layer, name, VIEW, spark.table(f"{wh.database(layer)}.{name}").count()))
+    for layer in layers:
+        specs = [m for m in MODELS if m.layer == layer and m.kind == TABLE]
+        fingerprints = {}
+        for spec in specs:
+            fingerprints[spec.name] = inputs[f"{layer}.{spec.name}"] = derived_fingerprint(spec.name, inputs)
+        # Models of one layer are planned from the layers below, so none waits for another.
+        market = Marketplace(spark, staged, lower=stored)
+
+        def store(name: str, df: DataFrame | None, layer: str = layer, fingerprints: dict[str, str] = fingerprints) -> int:
+            if df is not None:
+                return wh.replace(layer, name, df, fingerprints[name])
+            wh.register(layer, name)
+            return wh.manifest(layer, name)["row_count"]
+
+        kept = {m.name for m in specs if resume and wh.is_current(layer, m.name, fingerprints[m.name])}
+        models = {m.name: None if m.name in kept else market.model(m.name) for m in specs}
+        rows = together(*[lambda name=name, df=df: store(name, df) for name, df in models.items()], most=SIDE_BY_SIDE)
+        stored |= {m.name: wh.read(layer, m.name) for m in specs}
+        report += [(layer, m.name, TABLE, n) for m, n in zip(specs, rows, strict=True)]
+
+    views = publish_views(spark, wh.root, namespace, layers)
+    counts = together(*[lambda view=view: spark.table(f"{wh.database(view[0])}.{view[1]}").count() for view in views], most=SIDE_BY_SIDE)
+    report += [(layer, name, VIEW, n) for (layer, name), n in zip(views, counts, strict=True)]
     return _report(spark, report)
 
 

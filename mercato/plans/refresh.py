@@ -19,7 +19,6 @@ read.  So a batch that opens a new month changes no rows of other people.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from mercato.operators.snapshots import snapshots_of_states
 from mercato.plans import core, kpis, rollups
 from mercato.plans.warehouse import MODELS, TABLE, Marketplace
-from mercato.session import use_utc
+from mercato.session import together, use_utc
 from mercato.sources import cleaning
 from mercato.sources import contracts as C
 from mercato.sources.buckets import BUCKET, BucketedTables
@@ -42,12 +41,6 @@ SELECTIONS = ("fact_orders", "dim_customer", "fact_order_items", "kpi_product",
 SNAPSHOTS = ("kpi_customer", "rollup_customer_orders")
 
 
-def together(*steps: Callable[[], object]) -> list:
-    """Run independent steps side by side, so that small Spark jobs don't wait for each other."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        return [done.result() for done in [pool.submit(step) for step in steps]]
-
-
 class IncrementalWarehouse:
     """All 27 models over what has arrived so far, in a folder that any later session can go on with.
 

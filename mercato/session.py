@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +49,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def send_few_rows(spark: SparkSession, most: int = 1_000) -> None:
+    """Send at most ``most`` rows at a time between Spark and Python.
+
+    Both sides hold several copies of a batch, so ten thousand whole documents
+    (Spark's default) take hundreds of megabytes of an executor.  A smaller
+    setting of the session stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(key))
+    if now <= 0 or now > most:  # 0 and less mean no limit
+        spark.conf.set(key, most)
+
+
+def together(*steps: Callable[[], object], most: int | None = None) -> list:
+    """Run independent steps side by side, at most ``most`` at a time, so that they share the cluster's cores."""
+    if not steps:
+        return []
+    with ThreadPoolExecutor(most or len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]

@@ -192,3 +192,19 @@ def test_inferred_load_keeps_zero_padded_codes_as_text(spark, scratch_dir):
     assert [(f.name, f.dataType.simpleString()) for f in table.schema.fields] == [
         ("zip", "string"), ("lat", "double"), ("n", "bigint"), ("ts", "timestamp"), ("flag", "boolean")
     ]
+
+
+def test_independent_tables_are_stored_side_by_side(spark, sf001, scratch_dir, monkeypatch):
+    store, running, most = jobs.Warehouse.replace, [], []
+
+    def watched(self, layer, name, *rest):
+        running.append(name)
+        most.append(len(running))
+        try:
+            return store(self, layer, name, *rest)
+        finally:
+            running.remove(name)
+
+    monkeypatch.setattr(jobs.Warehouse, "replace", watched)
+    assert jobs.ingest_into(spark, RawFolder(spark, sf001), scratch_dir).count() == 9
+    assert 1 < max(most) <= jobs.SIDE_BY_SIDE
