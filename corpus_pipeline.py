@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.llm import exact_dedup, jaccard_join, packing, personal_data, toxicity
 from mercato.llm.stored import stored_result
+from mercato.session import send_few_rows
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents of the folder and drop those that score as toxic."""
+    send_few_rows(spark)
     known = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return toxicity.drop_toxic(docs, toxicity.train(known, labels))

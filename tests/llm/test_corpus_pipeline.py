@@ -33,3 +33,19 @@ def test_pipeline_keeps_one_of_each_clean_text(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in pieces} == longest
     assert all(r["offset"] + r["length"] <= 1024 for r in pieces)
+
+
+def test_documents_go_to_python_in_small_batches(spark, tmp_path):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    docs = spark.range(3_000, numPartitions=1).selectExpr("id AS doc_id", "concat('plain text ', id) AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "0 AS toxic").limit(5).write.parquet(f"{tmp_path}/labels.parquet")
+    try:
+        spark.conf.set(key, 10_000)
+        kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+        assert kept.count() == 3_000
+        sizes = docs.mapInArrow(lambda batches: (b.slice(0, 1) for b in batches), docs.schema)
+        assert sizes.count() == 3  # one row per batch
+    finally:
+        spark.conf.set(key, before)
