@@ -18,8 +18,9 @@ copies.  Then two members of each region serve as centres
 and are compared with all others; members that end in one group need no
 further comparison.  Regions that still hold several groups are compared
 member by member, where the class counts bound the distance from below and
-exclude nearly all pairs.  Every remaining pair is verified on whole sets,
-which are worked out for the documents of such pairs only.
+exclude nearly all pairs.  Similar documents meet in many regions, and the
+first one that they have in common reports them.  Every remaining pair is
+verified on whole sets, which are worked out for the documents of such pairs only.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ CENTRE_ROUNDS = 4
 BLOCK = 1_024
 FEW_MEMBERS = 100
 CELLS = 1_000_000  # class counts compared at once
+FIRST_REGIONS = 32  # regions by which two documents find out whether they met before
 
 _SETS = "doc_id long, n_shingles long, set_id binary, bands array<int>, counts array<binary>"
 _MEMBERS = "node long, band int, region long, spare int"
@@ -222,15 +224,26 @@ def _ordered(x: Column, y: Column) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _with_earlier(regions: DataFrame) -> DataFrame:
+    """Add the regions of a row's node that come before the row's own, out of the node's first few."""
+    first = F.slice(F.sort_array(F.collect_list("region")), 1, FIRST_REGIONS).alias("first")
+    earlier = F.filter("first", lambda other: other < F.col("region"))
+    return regions.join(regions.groupBy("node").agg(first), "node").withColumn("earlier", earlier).drop("first")
+
+
 def _near_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Pairs of different groups in a block of each region that the class counts don't exclude."""
+    """Pairs of different groups in a block of each region that the class counts don't exclude.
+
+    A pair that also shares an earlier region is left to that one.
+    """
     regions = rows["region"].to_numpy()
     order = np.argsort(regions, kind="stable")
-    columns = [rows[c].to_numpy() for c in ("node", "label", "n_shingles", "block", "counts")]
+    columns = [rows[c].to_numpy() for c in ("node", "label", "n_shingles", "block", "counts", "earlier")]
     x, y = rows["x"].iloc[0], rows["y"].iloc[0]
     found = set()
     for at in np.split(order, np.flatnonzero(np.diff(regions[order])) + 1):
-        node, label, size, block, counts = (column[at] for column in columns)
+        node, label, size, block, counts, earlier = (column[at] for column in columns)
+        earlier = [frozenset(others.tolist()) for others in earlier]
         counts = np.frombuffer(b"".join(counts), np.uint8).reshape(len(at), -1).astype(np.int16)
         step = CELLS // counts.size + 1
         for begin in range(0, len(at), step):
@@ -238,7 +251,9 @@ def _near_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
             bound = (size[own] + size) * (100 - percent) // (100 + percent)
             near = np.abs(counts[own[:, 0], None] - counts).sum(axis=2) <= bound
             i, k = np.nonzero(near & (label[own] != label) & (block[own] == x) & (block == y))
-            found.update(zip(np.minimum(node[begin + i], node[k]).tolist(), np.maximum(node[begin + i], node[k]).tolist(), strict=True))
+            new = [earlier[a].isdisjoint(earlier[b]) for a, b in zip((begin + i).tolist(), k.tolist(), strict=True)]
+            a, b = node[begin + i][new], node[k][new]
+            found.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist(), strict=True))
     return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
 
 
@@ -293,9 +308,9 @@ def linked_groups(
             calls = rows // BLOCK + 1
             call = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("region"), F.lit(calls))).otherwise(F.col("region"))
             pairs = (
-                _with_counts(mixed_regions, spreads)
+                _with_counts(_with_earlier(mixed_regions), spreads)
                 .withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("node"), "blocks"))
-                .select("region", "node", "label", "n_shingles", "counts", "block", call.alias("call"), others)
+                .select("region", "node", "label", "n_shingles", "counts", "earlier", "block", call.alias("call"), others)
                 .withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other"))
                 .groupBy("call", "x", "y").applyInPandas(partial(_near_pairs, percent=percent), "a long, b long")
             )
