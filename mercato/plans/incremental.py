@@ -1,9 +1,9 @@
 """Incremental maintenance of order facts and latest review scores.
 
 Batches of raw rows arrive over time.  Keyed tables are upserted, event
-tables appended, and only the keys a batch touches are recomputed.  Each
-state version is written to its own folder under a work directory, which
-also cuts the lineage that would otherwise grow with every batch.
+tables appended, and only the keys a batch touches are recomputed.  A batch
+writes its own rows and the keys that they replace to new folders under a
+work directory; rows that it leaves alone are not written again.
 """
 
 from __future__ import annotations
@@ -29,17 +29,19 @@ def one_version(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max(F.struct(*rank)).alias("row")).select(*[F.col(f"row.{c}") for c in rows.columns])
 
 
-def upsert(current: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    """Rows of ``current`` whose key the batch does not carry, plus one row per key of the batch."""
-    batch = one_version(batch, key)
-    if current is None:
-        return batch
-    return current.join(batch.select(key), key, "left_anti").unionByName(batch)
+# After a table's name in a commit record: its rows were added to the earlier ones,
+# and some of the earlier ones were replaced.
+ADDED = "+"
+REPLACED = "-"
+# A table of this many parts is written as one by the next batch.
+MOST_PARTS = 16
 
 
 class StoredState:
     """Tables kept as numbered versions under a folder, with a record of each committed batch.
 
+    A version is either the whole table or a part that adds to the versions before it.
+
     A batch writes its tables under the next number and then its commit
     record.  Only committed versions are ever read, so a batch that stopped
     halfway leaves no trace and its retry overwrites what it left.
@@ -77,9 +79,47 @@ class StoredState:
     def versions(self, table: str) -> list[str]:
         return [self.path(table, c["version"]) for c in self.commits if table in c["tables"]]
 
+    def _parts(self, table: str) -> list:
+        """The commits that make up a table: the last one that wrote it whole and those that added to it."""
+        parts = []
+        for c in self.commits:
+            if table in c["tables"]:
+                parts = [c]
+            elif table + ADDED in c["tables"]:
+                parts.append(c)
+        return parts
+
     def latest(self, table: str) -> DataFrame | None:
-        paths = self.versions(table)
-        return self.spark.read.parquet(paths[-1]) if paths else None
+        rows = None
+        for c in self._parts(table):
+            part = self.spark.read.parquet(self.path(table, c["version"]))
+            replaced = self.path(table + REPLACED, c["version"]) if table + REPLACED in c["tables"] else None
+            rows = part if rows is None else self._changed(rows, part, replaced)
+        return rows
+
+    def _changed(self, rows: DataFrame, part: DataFrame, replaced: str | None) -> DataFrame:
+        if replaced:
+            keys = self.spark.read.parquet(replaced)
+            rows = rows.join(keys, keys.columns, "left_anti")
+        return rows.unionByName(part)
+
+    def put(self, table: str, rows: DataFrame, key: str, outdated: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+        """Store rows in place of the earlier ones with outdated keys, by default their own.
+
+        Returns the whole table and what the commit record has to list.
+        """
+        current = self.latest(table)
+        if current is None:
+            return self.write(table, rows), [table]
+        if len(self._parts(table)) >= MOST_PARTS:
+            keys = rows.select(key) if outdated is None else outdated
+            return self.write(table, current.join(keys, key, "left_anti").unionByName(rows)), [table]
+        part = self.write(table, rows)
+        keys = part.select(key) if outdated is None else outdated
+        replaced = self.write(table + REPLACED, current.select(key).join(keys, key, "left_semi"))
+        if replaced.isEmpty():
+            return self._changed(current, part, None), [table + ADDED]
+        return self._changed(current, part, self.path(table + REPLACED, self.next_version)), [table + ADDED, table + REPLACED]
 
     def commit(self, batch_id: str | None, tables: list[str]) -> None:
         version = self.next_version
@@ -122,12 +162,12 @@ class IncrementalOrderFacts:
 
         orders, customers = state.latest("orders"), state.latest("customers")
         if "order_headers" in arrived:
-            orders = state.write("orders", upsert(orders, staged.orders, "order_id"))
-            written.append("orders")
+            orders, names = state.put("orders", one_version(staged.orders, "order_id"), "order_id")
+            written += names
             touched.append(staged.orders.select("order_id"))
         if "customers" in arrived:
-            customers = state.write("customers", upsert(customers, staged.customers, "customer_id"))
-            written.append("customers")
+            customers, names = state.put("customers", one_version(staged.customers, "customer_id"), "customer_id")
+            written += names
             if orders is not None:
                 changed = staged.customers.select("customer_id")
                 touched.append(orders.join(changed, "customer_id", "left_semi").select("order_id"))
@@ -148,15 +188,11 @@ class IncrementalOrderFacts:
                 if item_paths
                 else self.spark.createDataFrame([], C.ORDER_ITEMS.staged_schema())
             )
-            keys = reduce(DataFrame.unionByName, touched).distinct()
+            keys = state.write("touched_orders", reduce(DataFrame.unionByName, touched).distinct())
             facts = core.fact_orders(
                 orders.join(keys, "order_id", "left_semi"), customers, items.join(keys, "order_id", "left_semi")
             )
-            current = state.latest("fact_orders")
-            if current is not None:
-                facts = current.join(keys, "order_id", "left_anti").unionByName(facts)
-            state.write("fact_orders", facts)
-            written.append("fact_orders")
+            written += state.put("fact_orders", facts, "order_id", outdated=keys)[1]
         state.commit(batch_id, written)
         return self.facts()
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from compare import diff_rows, rows_of_spark
 from mercato.plans import from_folder as q
-from mercato.plans.incremental import IncrementalOrderFacts, LatestReviewScores
+from mercato.plans import incremental
+from mercato.plans.incremental import IncrementalOrderFacts, LatestReviewScores, StoredState
 from mercato.plans.insights import approx_geo_demand, approx_geo_supply
 from mercato.sources import cleaning
 from mercato.sources.raw import RawFolder
@@ -59,6 +60,28 @@ def test_incremental_state_survives_reopening_replays_and_repeated_keys(spark, s
     _same(result, q.fact_orders(spark, sf001))
 
 
+def test_a_batch_stores_only_its_own_rows(spark, scratch_dir):
+    state = StoredState(spark, scratch_dir)
+    for rows in ([(1, "a"), (2, "b")], [(3, "c")], [(2, "B"), (4, "d")]):
+        _, names = state.put("letters", spark.createDataFrame(rows, "id long, letter string"), "id")
+        state.commit(None, names)
+    stored = [spark.read.parquet(state.path("letters", version)).count() for version in range(3)]
+    assert stored == [2, 1, 2]
+    letters = StoredState(spark, scratch_dir).latest("letters")
+    assert sorted(map(tuple, letters.collect())) == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
+
+
+def test_a_table_of_many_parts_is_written_as_one(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_PARTS", 2)
+    state = StoredState(spark, scratch_dir)
+    for i in range(4):
+        table, names = state.put("letters", spark.createDataFrame([(0, f"v{i}"), (i + 1, "x")], "id long, letter string"), "id")
+        state.commit(None, names)
+        expected = [(0, f"v{i}"), *[(k + 1, "x") for k in range(i + 1)]]
+        assert sorted(map(tuple, table.collect())) == sorted(map(tuple, state.latest("letters").collect())) == expected
+    assert state.commits[2]["tables"] == ["letters"]
+
+
 def test_latest_reviews_merge_equals_the_full_build(spark, odd, scratch_dir):
     raw = RawFolder(spark, odd)
     for i in range(4):
