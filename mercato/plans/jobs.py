@@ -188,8 +188,9 @@ def _ingest(
         c for c in CONTRACTS if not (resume and wh.is_current(STAGED, c.staged_table, fingerprint))
     ]
     if todo:
-        # One action checks every source before anything is replaced.
-        check_sources(raw)
+        # One action checks every source before anything is replaced.  Tables that
+        # are kept come from these same files, which were checked before they were staged.
+        check_sources(raw, todo)
     staged = cleaning.stage_sources(raw)
     tables = {c.staged_table: staged.table(c.staged_table) for c in todo}
     together(*[lambda name=name, df=df: wh.replace(STAGED, name, df, fingerprint) for name, df in tables.items()], most=SIDE_BY_SIDE)
@@ -238,6 +239,7 @@ def build_warehouse(
     layers: Sequence[str] = LAYERS,
     resume: bool = False,
     namespace: str = "",
+    views: bool = True,
 ) -> DataFrame:
     """Rebuild the named layers in dependency order.
 
@@ -248,7 +250,8 @@ def build_warehouse(
     ``<layer>.<model>``, and so are the views, for all sessions of the catalog.
     ``namespace`` goes before the layer's name and keeps several warehouses of
     one catalog apart.  With ``resume``, objects that are complete and built from
-    the current inputs are kept.  Returns one row per rebuilt model:
+    the current inputs are kept.  Without ``views``, only tables are stored, for
+    callers that publish and read the views themselves.  Returns one row per rebuilt model:
     ``layer, object_name, kind, row_count``.
     """
     use_utc(spark)
@@ -294,9 +297,9 @@ def build_warehouse(
         stored |= {m.name: wh.read(layer, m.name) for m in specs}
         report += [(layer, m.name, TABLE, n) for m, n in zip(specs, rows, strict=True)]
 
-    views = publish_views(spark, wh.root, namespace, layers)
-    counts = together(*[lambda view=view: spark.table(f"{wh.database(view[0])}.{view[1]}").count() for view in views], most=SIDE_BY_SIDE)
-    report += [(layer, name, VIEW, n) for (layer, name), n in zip(views, counts, strict=True)]
+    published = publish_views(spark, wh.root, namespace, layers) if views else []
+    counts = together(*[lambda view=view: spark.table(f"{wh.database(view[0])}.{view[1]}").count() for view in published], most=SIDE_BY_SIDE)
+    report += [(layer, name, VIEW, n) for (layer, name), n in zip(published, counts, strict=True)]
     return _report(spark, report)
 
 
@@ -311,13 +314,12 @@ def publish_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns one row per view: ``layer, view_name, row_count, header``.
     """
     root = fresh_dir(spark, "warehouse")
-    build_warehouse(spark, RawFolder(spark, source_dir), root)
+    build_warehouse(spark, RawFolder(spark, source_dir), root, views=False)
     reader = spark.newSession()
     use_utc(reader)
-    report = []
-    for layer, name in publish_views(spark, root):
-        view = reader.table(f"{layer}.{name}")
-        report.append((layer, name, view.count(), ",".join(view.columns)))
+    views = {view: reader.table(".".join(view)) for view in publish_views(spark, root)}
+    counts = together(*[view.count for view in views.values()], most=SIDE_BY_SIDE)
+    report = [(*name, n, ",".join(view.columns)) for (name, view), n in zip(views.items(), counts, strict=True)]
     return spark.createDataFrame(report, "layer string, view_name string, row_count bigint, header string")
 
 

@@ -214,9 +214,9 @@ def raise_on_violations(report_rows: list) -> None:
         raise ContractViolation(f"source contract breached: {detail}")
 
 
-def check_sources(raw: Mapping[str, DataFrame]) -> None:
-    """Fail on any breach of a source contract, a missing rate or a currency that is listed twice."""
-    raise_on_violations(source_report(raw).collect())
+def check_sources(raw: Mapping[str, DataFrame], contracts: Sequence[Contract] | None = None) -> None:
+    """Fail on any breach of a source contract (of all sources by default), a missing rate or a currency that is listed twice."""
+    raise_on_violations(source_report(raw, contracts).collect())
     codes = rate_docs.latest_document(raw[RATE_DOCUMENTS]).select(F.explode("rates.code").alias("code")).where("code IS NOT NULL")
     twice = codes.groupBy("code").count().where("count > 1").count()
     if twice:

@@ -152,6 +152,38 @@ def test_ingest_checks_every_source_before_writing(spark, sf001, scratch_dir):
     assert jobs.Warehouse(spark, scratch_dir).manifest("staged", "customers") is None
 
 
+def test_resumed_ingest_checks_only_the_sources_it_stages(spark, sf001, scratch_dir, monkeypatch):
+    raw = RawFolder(spark, sf001)
+    jobs.ingest_into(spark, raw, scratch_dir)
+    wh = jobs.Warehouse(spark, scratch_dir)
+    wh.write_manifest("staged", "reviews", jobs.DONE, "older-inputs", wh.manifest("staged", "reviews")["row_count"])
+    checked = []
+    check = jobs.check_sources
+
+    def recorded(raw, contracts=None):
+        checked.append(contracts)
+        check(raw, contracts)
+
+    monkeypatch.setattr(jobs, "check_sources", recorded)
+    jobs.ingest_into(spark, raw, scratch_dir, resume=True)
+    assert checked == [[C.REVIEWS]]
+
+
+def test_published_views_are_read_by_the_other_session_only(spark, sf001, monkeypatch):
+    built = []
+
+    def publish(spark, root):
+        spark.sql("CREATE DATABASE IF NOT EXISTS few")
+        spark.sql("CREATE OR REPLACE VIEW few.numbers AS SELECT id, -id AS negative FROM range(3)")
+        return [("few", "numbers")]
+
+    monkeypatch.setattr(jobs, "build_warehouse", lambda *args, **options: built.append(options))
+    monkeypatch.setattr(jobs, "publish_views", publish)
+    rows = jobs.publish_report_views(spark, sf001).collect()
+    assert [tuple(r) for r in rows] == [("few", "numbers", 3, "id,negative")]
+    assert built == [{"views": False}]
+
+
 def test_csv_export_round_trips_awkward_text(spark, scratch_dir):
     # Made-up review text with padding, quotes, CR LF, commas, an empty string and emoji.
     rows = [
